@@ -105,9 +105,17 @@ KEYS: dict[str, tuple[str, ...]] = {
 NULL_TOKENS: tuple[str, ...] = ("", "NA", "N/A", "null", "nan")
 
 
+_TYPES = {"bigint": T.LongType(), "int": T.IntegerType(), "double": T.DoubleType(),
+          "string": T.StringType()}
+
+
 def schema_of(name: str) -> T.StructType:
-    """The declared schema of a source table."""
-    return T._parse_datatype_string(SCHEMAS_DDL[name])
+    """The declared schema of a source table (flat ``name type`` pairs)."""
+    fields = []
+    for item in SCHEMAS_DDL[name].split(","):
+        column, type_name = item.split()
+        fields.append(T.StructField(column, _TYPES[type_name], True))
+    return T.StructType(fields)
 
 
 def table_path(tables_dir: str, name: str, fmt: str = "parquet") -> str:
