@@ -50,13 +50,40 @@ class SparsePruner:
         return df.drop(*present)
 
 
+def _null_count_row(df: DataFrame, tag: str) -> DataFrame:
+    """One row: ``tag``, row count and an array of per-column null counts."""
+    counts = F.array(*[F.count_if(col(c).isNull()) for c in df.columns]) if df.columns else F.array()
+    return df.agg(F.lit(tag).alias("tag"), F.count(F.lit(1)).alias("rows"), counts.alias("nulls"))
+
+
+def fit_sparse_pruners(specs: dict[str, tuple[DataFrame, float, Iterable[str]]]) -> dict[str, SparsePruner]:
+    """Fit several sparse-column pruners in one Spark job.
+
+    ``specs`` maps a name to ``(frame, threshold, keep)``. Each frame becomes a
+    single-row aggregate of null counts; the rows are unioned and collected
+    together (one small row per frame).
+    """
+    if not specs:
+        return {}
+    parts = [_null_count_row(df, name) for name, (df, _, _) in specs.items()]
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    got = {r["tag"]: r for r in union.collect()}
+    out = {}
+    for name, (df, threshold, keep) in specs.items():
+        r = got[name]
+        rows = r["rows"]
+        shares = {c: (n / rows if rows else 0.0) for c, n in zip(df.columns, r["nulls"])}
+        keep = set(keep)
+        drop = [c for c in df.columns if shares[c] > threshold and c not in keep]
+        out[name] = SparsePruner(threshold, shares, drop)
+    return out
+
+
 def fit_sparse_pruner(df: DataFrame, threshold: float = 0.5, keep: Iterable[str] = ()) -> SparsePruner:
     """Columns whose null share is strictly above the threshold (one job, one row collected)."""
-    keep = set(keep)
-    rows = null_shares(df).collect()
-    shares = {r["column_name"]: (r["null_share"] if r["null_share"] is not None else 0.0) for r in rows}
-    drop = [c for c in df.columns if shares[c] > threshold and c not in keep]
-    return SparsePruner(threshold, shares, drop)
+    return fit_sparse_pruners({"t": (df, threshold, keep)})["t"]
 
 
 def drop_sparse_columns(df: DataFrame, threshold: float = 0.5, keep: Iterable[str] = ()) -> DataFrame:
@@ -191,17 +218,35 @@ class OneHotEncoder:
     """
     vocab: dict[str, list[str]]
 
+    def names(self) -> dict[tuple[str, str], str]:
+        """Output name per (column, value): ``<col>_<value>``.
+
+        Spark resolves names ignoring case, so an indicator whose name equals an
+        earlier one ignoring case (``..._Retail`` after ``..._retail``) gets a
+        ``~2``, ``~3``... suffix instead of failing the plan.
+        """
+        seen: dict[str, int] = {}
+        out = {}
+        for c, vals in self.vocab.items():
+            for v in vals:
+                name = f"{c}_{v}"
+                low = name.lower()
+                seen[low] = seen.get(low, 0) + 1
+                out[(c, v)] = name if seen[low] == 1 else f"{name}~{seen[low]}"
+        return out
+
     def output_columns(self) -> list[str]:
-        return [f"{c}_{v}" for c, vals in self.vocab.items() for v in vals]
+        return list(self.names().values())
 
     def apply(self, df: DataFrame, drop_input: bool = True) -> DataFrame:
+        names = self.names()
         out: list[Column] = []
         for name in df.columns:
             if name in self.vocab:
                 if not drop_input:
                     out.append(col(name))
                 c = col(name)
-                out += [c.eqNullSafe(F.lit(v)).cast("int").alias(f"{name}_{v}") for v in self.vocab[name]]
+                out += [c.eqNullSafe(F.lit(v)).cast("int").alias(names[(name, v)]) for v in self.vocab[name]]
             else:
                 out.append(col(name))
         return df.select(*out)

@@ -130,7 +130,7 @@ def application_features(df: DataFrame, preset: str = "script") -> DataFrame:
 
 
 def application_base(spark: SparkSession, tables_dir: str, preset: str = "script",
-                     threshold: float | None = 0.5) -> tuple[DataFrame, list[str]]:
+                     threshold: float | None = 0.5, pruner=None) -> tuple[DataFrame, list[str]]:
     """Cleaned, derived and one-hot encoded applications (train and test stacked).
 
     The default job first prunes columns whose null share over the stack is
@@ -139,7 +139,8 @@ def application_base(spark: SparkSession, tables_dir: str, preset: str = "script
     """
     stack = stacked_applications(spark, tables_dir)
     if threshold is not None and preset == "script":
-        stack = fit_sparse_pruner(stack, threshold, keep=(KEY, LABEL)).apply(stack)
+        pruner = pruner or fit_sparse_pruner(stack, threshold, keep=(KEY, LABEL))
+        stack = pruner.apply(stack)
     cleaned = application_features(clean_frame(stack, preset), preset)
     categorical = string_columns(cleaned)
     encoder = fit_one_hot(cleaned, categorical)

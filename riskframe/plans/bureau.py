@@ -95,6 +95,31 @@ def bureau_rollup(bureau: DataFrame, bureau_balance: DataFrame, threshold: float
     return loans.groupBy(KEY).agg(*exprs)
 
 
+BLOCK_KEEP = (KEY, LOAN_KEY, "CREDIT_ACTIVE", "CREDIT_TYPE", "AMT_CREDIT_SUM", "AMT_CREDIT_SUM_DEBT")
+
+
+def bureau_block(bureau: DataFrame, bureau_balance: DataFrame, threshold: float = 0.5,
+                 pruner=None) -> DataFrame:
+    """Default-job bureau features per applicant in one aggregate: every kept numeric
+    column (and the loans' late share) by count, mean, max, min and sum, the loan
+    count, active loans and amount, loan types, debt ratio and active share."""
+    pruner = pruner or fit_sparse_pruner(bureau, threshold, keep=BLOCK_KEEP)
+    kept = pruner.apply(bureau)
+    loans = loans_with_late_ratio(kept.where(col(KEY).isNotNull()), bureau_balance)
+    columns = numeric_columns(kept, (KEY, LOAN_KEY)) + ["late_ratio"]
+    exprs = spec_expressions(columns, ["count", "mean", "max", "min", "sum"],
+                             lambda c, s: f"bureau_{c}_{s}", "column")
+    active = col("CREDIT_ACTIVE") == F.lit(ACTIVE)
+    agg = loans.groupBy(KEY).agg(
+        *exprs, F.count(F.lit(1)).alias("loans_count"),
+        conditional_count(active, "Active_app_count"),
+        conditional_sum(active, "AMT_CREDIT_SUM", "Active_app_credit_amt"),
+        count_distinct_by("CREDIT_TYPE", "BUREAU_LOAN_TYPES"))
+    return agg.select("*",
+                      ratio("bureau_AMT_CREDIT_SUM_DEBT_sum", "bureau_AMT_CREDIT_SUM_sum").alias("AMT_CREDIT_debit_ratio"),
+                      ratio("Active_app_count", "loans_count").alias("active_ratio"))
+
+
 # Notebook roll-up: six loan columns by five statistics.
 LISTED_COLUMNS = ["DAYS_CREDIT", "AMT_CREDIT_SUM", "DAYS_CREDIT_UPDATE", "CREDIT_DAY_OVERDUE",
                   "AMT_ANNUITY", "AMT_CREDIT_SUM_DEBT"]

@@ -54,10 +54,10 @@ FIVE_STATS = ["mean", "min", "max", "sum", "var"]
 # --------------------------------------------------------------------------- building blocks
 
 def pruned_rollup(df: DataFrame, prefix: str, stats, threshold: float = 0.5,
-                  prepare=None, extra=()) -> DataFrame:
+                  prepare=None, extra=(), pruner=None) -> DataFrame:
     """Default-job roll-up: prune sparse columns (measured on the raw table), optionally
     transform the rest, then every numeric column x statistic per applicant."""
-    pruner = fit_sparse_pruner(df, threshold, keep=(KEY, PREV_KEY))
+    pruner = pruner or fit_sparse_pruner(df, threshold, keep=(KEY, PREV_KEY))
     kept = pruner.apply(df)
     if prepare is not None:
         kept = prepare(kept)
@@ -91,23 +91,44 @@ def previous_rollup(prev: DataFrame) -> DataFrame:
                          prepare=clear_previous_sentinels)
 
 
-def card_rollup(card: DataFrame) -> DataFrame:
-    return pruned_rollup(card, "creditcrd", ["mean", "max", "min", "sum"])
+def card_rollup(card: DataFrame, pruner=None) -> DataFrame:
+    return pruned_rollup(card, "creditcrd", ["mean", "max", "min", "sum"], pruner=pruner)
 
 
-def pos_rollup(pos: DataFrame) -> DataFrame:
-    return pruned_rollup(pos, "POS", ["mean", "max", "sum"])
+def pos_rollup(pos: DataFrame, pruner=None) -> DataFrame:
+    return pruned_rollup(pos, "POS", ["mean", "max", "sum"], pruner=pruner)
 
 
-def instalment_rollup(inst: DataFrame) -> DataFrame:
+def instalment_rollup(inst: DataFrame, pruner=None) -> DataFrame:
     """Default-job instalment roll-up plus total paid over total due."""
-    wide = pruned_rollup(inst, "instal", ["mean", "max", "sum"])
+    wide = pruned_rollup(inst, "instal", ["mean", "max", "sum"], pruner=pruner)
     if "instal_AMT_PAYMENT_sum" in wide.columns and "instal_AMT_INSTALMENT_sum" in wide.columns:
         wide = wide.withColumn("inatal_PAYMENT_Ratio",
                                ratio("instal_AMT_PAYMENT_sum", "instal_AMT_INSTALMENT_sum"))
     return wide
 
 
+PREVIOUS_BLOCK_KEEP = (KEY, PREV_KEY, "NAME_CONTRACT_TYPE", "NAME_CONTRACT_STATUS",
+                       "AMT_APPLICATION", "AMT_CREDIT")
+ROLLUP_KEEP = (KEY, PREV_KEY)
+
+
+def previous_block(prev: DataFrame, pruner=None) -> DataFrame:
+    """Default-job earlier-application features per applicant in one aggregate."""
+    approved = col("NAME_CONTRACT_STATUS") == F.lit("Approved")
+    pruner = pruner or fit_sparse_pruner(prev, 0.5, keep=PREVIOUS_BLOCK_KEEP)
+    kept = clear_previous_sentinels(pruner.apply(prev))
+    columns = numeric_columns(kept, (KEY, PREV_KEY))
+    exprs = spec_expressions(columns, ["var", "mean", "max", "min", "sum"],
+                             lambda c, s: f"previous_{c}_{s}", "column")
+    agg = kept.where(col(KEY).isNotNull()).groupBy(KEY).agg(
+        *exprs, count_distinct_by("NAME_CONTRACT_TYPE", "OnUS_LOAN_TYPES"),
+        F.count(F.lit(1)).alias("tot_pre_count"), conditional_count(approved, "approve_count"))
+    return agg.select("*", ratio("approve_count", "tot_pre_count").alias("app_rate"),
+                      ratio("previous_AMT_APPLICATION_sum", "previous_AMT_CREDIT_sum")
+                      .alias("previous_APP_CREDIT_ratio"))
+
+
 def listed_rollup(df: DataFrame, columns, stats, prefix: str) -> DataFrame:
     """Notebook roll-up: listed columns x statistics, stat-major, ``<prefix>_<col>_<stat>``."""
     return aggregate_spec(df, [KEY], columns, stats, prefix, "_", "stat")
