@@ -8,6 +8,8 @@ folder, so that tests and single-machine runs work out of the box.
 
 from __future__ import annotations
 
+import hashlib
+import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -23,7 +25,21 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
 }
 
-_local_dirs: dict[str, str] = {}
+
+
+def _code_tag() -> str:
+    """A hash of the library's source, so saved work is never reused across versions."""
+    root = os.path.dirname(os.path.abspath(__file__))
+    digest = hashlib.sha1()
+    for folder, _, files in sorted(os.walk(root)):
+        for name in sorted(files):
+            if name.endswith(".py"):
+                with open(os.path.join(folder, name), "rb") as fh:
+                    digest.update(name.encode() + fh.read())
+    return digest.hexdigest()[:12]
+
+
+CODE_TAG = _code_tag()
 
 
 def build_session(app_name: str = "riskframe", master: str | None = None,
@@ -43,11 +59,13 @@ def build_session(app_name: str = "riskframe", master: str | None = None,
 
 
 def work_dir(spark: SparkSession) -> str:
-    """The shared folder for written tables and checkpoints.
+    """The shared folder for written tables, models and checkpoints.
 
     Read from ``spark.checkpoint.dir``. When it is unset, a local-mode session
-    gets one private folder per application; a cluster session must name
-    shared storage itself, so that work survives lost executors.
+    uses a folder under the machine's temporary directory; a cluster session
+    must name shared storage itself, so that work survives lost executors.
+    Saved work lives below a tag of the library version, so a rerun resumes
+    from it and a changed library never reads another version's output.
     """
     sc = spark.sparkContext
     path = sc.getConf().get(CHECKPOINT_CONF, None)
@@ -55,11 +73,8 @@ def work_dir(spark: SparkSession) -> str:
         if not sc.master.startswith("local"):
             raise RuntimeError(
                 f"{CHECKPOINT_CONF} is not set; point it at a folder every executor can read")
-        path = _local_dirs.get(sc.applicationId)
-        if path is None:
-            path = tempfile.mkdtemp(prefix="riskframe-")
-            _local_dirs[sc.applicationId] = path
-    path = path.rstrip("/")
+        path = os.path.join(tempfile.gettempdir(), "riskframe-work")
+    path = path.rstrip("/") + "/" + CODE_TAG
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(path + "/rdd-checkpoints")
     return path
