@@ -173,6 +173,13 @@ def credit_card_rollup_long(spark: SparkSession, tables_dir: str) -> DataFrame:
     return to_long(card_rollup(read_table(spark, tables_dir, "credit_card_balance")), [KEY])
 
 
+def credit_card_listed_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Notebook roll-up of seventeen card-balance columns by mean, min, max, sum and
+    sample variance per applicant (``credit__<col>_<stat>``)."""
+    card = read_table(spark, tables_dir, "credit_card_balance")
+    return listed_rollup(card, CARD_LISTED, FIVE_STATS, "credit_")
+
+
 def pos_cash_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly cash-loan balances rolled up per applicant: every kept numeric
     column by mean, max and sum (``POS_<col>_<stat>``)."""
@@ -290,6 +297,7 @@ PREVIOUS_ROLLUP_LONG_SQL = pruned_long_sql("previous_application", "previous",
                                            sentinel_columns=PREVIOUS_SENTINEL_DAYS)
 CREDIT_CARD_ROLLUP_LONG_SQL = pruned_long_sql("credit_card_balance", "creditcrd",
                                               ["mean", "max", "min", "sum"])
+CREDIT_CARD_LISTED_FEATURES_SQL = listed_sql("credit_card_balance", CARD_LISTED, FIVE_STATS, "credit_")
 PREVIOUS_LISTED_FEATURES_SQL = listed_sql("previous_application", PREVIOUS_LISTED, FIVE_STATS, "PRE_APP_")
 POS_CASH_LISTED_FEATURES_SQL = listed_sql("pos_cash_balance", POS_LISTED, ["mean", "max", "sum"], "POS_CASH_")
 INSTALLMENT_LISTED_FEATURES_SQL = listed_sql("installments_payments", INSTALMENT_LISTED,

@@ -10,6 +10,7 @@ ORACLES = [
     (h.previous_rollup_long, h.PREVIOUS_ROLLUP_LONG_SQL, ["SK_ID_CURR", "feature"]),
     (h.previous_listed_features, h.PREVIOUS_LISTED_FEATURES_SQL, ["SK_ID_CURR"]),
     (h.credit_card_rollup_long, h.CREDIT_CARD_ROLLUP_LONG_SQL, ["SK_ID_CURR", "feature"]),
+    (h.credit_card_listed_features, h.CREDIT_CARD_LISTED_FEATURES_SQL, ["SK_ID_CURR"]),
     (h.pos_cash_features, h.POS_CASH_FEATURES_SQL, ["SK_ID_CURR"]),
     (h.pos_cash_listed_features, h.POS_CASH_LISTED_FEATURES_SQL, ["SK_ID_CURR"]),
     (h.installment_features, h.INSTALLMENT_FEATURES_SQL, ["SK_ID_CURR"]),
