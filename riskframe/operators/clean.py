@@ -109,10 +109,13 @@ class ColumnValues:
         for name in df.columns:
             if name in self.values and self.values[name] is not None:
                 v = self.values[name]
+                kind = df.schema[name].dataType
                 c = col(name)
-                out.append(F.coalesce(c, F.lit(v).cast(df.schema[name].dataType)
-                                      if isinstance(df.schema[name].dataType, (T.FloatType, T.DoubleType))
-                                      else F.lit(v)).alias(name))
+                if isinstance(kind, T.BooleanType):
+                    # A flag's mean is a share, so a filled flag becomes a double.
+                    c = c.cast("double")
+                fill = F.lit(v).cast(kind) if isinstance(kind, (T.FloatType, T.DoubleType)) else F.lit(v)
+                out.append(F.coalesce(c, fill).alias(name))
             else:
                 out.append(col(name))
         return df.select(*out)

@@ -76,3 +76,15 @@ def test_fit_apply_uses_training_state(spark, sf_dir):
     assert test_rows == duckdb_frame(sf_dir, "SELECT COUNT(*) AS n FROM application_test")["n"][0]
     train = out.where("part = 'train'").toPandas()
     assert abs(train["AMT_CREDIT"].mean()) < 1e-9
+
+
+def test_mean_fill_of_flags_and_integers(spark):
+    from riskframe.operators.clean import fit_means
+    df = spark.createDataFrame([(1, True, 4), (2, False, None), (3, None, 8), (4, True, None)],
+                               "id long, flag boolean, n int")
+    means = fit_means(df, ["flag", "n"])
+    assert means.values["flag"] == pytest.approx(2 / 3)
+    assert means.values["n"] == pytest.approx(6.0)
+    out = {r["id"]: (r["flag"], r["n"]) for r in means.apply(df).collect()}
+    assert out[3][0] == pytest.approx(2 / 3) and out[1][0] == 1.0
+    assert out[2][1] == pytest.approx(6.0) and out[4][1] == pytest.approx(6.0)
