@@ -127,6 +127,11 @@ def conditional_count(cond: Column, name: str) -> Column:
     return F.sum(F.when(cond, F.lit(1))).cast("long").alias(name)
 
 
+def conditional_rate(cond: Column, name: str) -> Column:
+    """Share of the group's rows that match a condition (rows where it is NULL do not match)."""
+    return (F.count(F.when(cond, F.lit(1))) / F.count(F.lit(1))).alias(name)
+
+
 def conditional_sum(cond: Column, value: Column | str, name: str) -> Column:
     """Sum of a column over matching rows, NULLs as 0; NULL when no row matches."""
     v = col(value) if isinstance(value, str) else value
@@ -176,11 +181,38 @@ def crosstab_wide(df: DataFrame, key: str, column: str, values: Sequence | None
     """Rows per key and value as one column per value (``pd.crosstab``), 0 where absent."""
     if values is None:
         values = distinct_values(df, column)
-    c = col(column)
-    counts = [F.count(F.when(c == F.lit(v), F.lit(1))).alias(f"{v}{suffix}") for v in values]
+    counts = category_counts(column, values, [f"{v}{suffix}" for v in values])
     return df.where(col(key).isNotNull()).groupBy(col(key)).agg(*counts)
 
 
+def category_counts(column: str, values: Sequence, names: Sequence[str],
+                    null_if_unseen: bool = False) -> list[Column]:
+    """One count of matching rows per listed value of a column (0 where none match).
+
+    With ``null_if_unseen`` a group whose column is NULL on every row gets NULL
+    counts: a crosstab has no row for it, so joining the crosstab back finds none.
+    """
+    c = col(column)
+    counts = [F.count(F.when(c == F.lit(v), F.lit(1))) for v in values]
+    if null_if_unseen:
+        counts = [F.when(F.count(c) > 0, n) for n in counts]
+    return [n.alias(name) for n, name in zip(counts, names)]
+
+
+def attach_crosstab(df: DataFrame, key: str, column: str, suffix: str = "y",
+                    values: Sequence | None = None) -> DataFrame:
+    """Detail rows with their key's row count per value of ``column`` (a crosstab
+    joined back by key). Value names that clash with a column of ``df``,
+    ignoring case, get ``suffix``; rows whose key has no match get NULL."""
+    if values is None:
+        values = distinct_values(df, column)
+    taken = {c.lower() for c in df.columns}
+    names = [f"{v}{suffix}" if str(v).lower() in taken else str(v) for v in values]
+    counts = category_counts(column, values, names)
+    table = df.where(col(key).isNotNull()).groupBy(col(key)).agg(*counts)
+    return df.join(table, on=key, how="left")
+
+
 def group_stats_over(df: DataFrame, keys: Sequence[str], spec: Sequence[tuple[str, str, str]]) -> DataFrame:
     """Per-group statistics repeated on every detail row (a grouped transform).
 
@@ -189,11 +221,36 @@ def group_stats_over(df: DataFrame, keys: Sequence[str], spec: Sequence[tuple[st
     hot key is pre-aggregated before the shuffle and the join can be split by
     adaptive skew handling instead of landing in a single task.
     """
-    exprs = [stat_expr(c, s).alias(n) for c, s, n in spec]
+    return transform_over(df, keys, [stat_expr(c, s).alias(n) for c, s, n in spec])
+
+
+def transform_over(df: DataFrame, keys: Sequence[str], exprs: Sequence[Column]) -> DataFrame:
+    """Detail rows with named per-group aggregates of their group attached.
+
+    One aggregate over the rows with a key, left-joined back on the keys: rows
+    whose key is NULL get NULL, as a grouped transform gives them.
+    """
     stats = df.where(_keys_present(keys)).groupBy(*[col(k) for k in keys]).agg(*exprs)
     return df.join(stats, on=list(keys), how="left")
 
 
+def group_count_over(df: DataFrame, keys: Sequence[str], column: str, name: str) -> DataFrame:
+    """Non-null count of ``column`` in each row's group, repeated on the row."""
+    return transform_over(df, keys, [F.count(col(column)).alias(name)])
+
+
+def scaled_sum(column: str, divisor: float) -> Column:
+    """Group sum of a column divided by a constant; the sum of no values is 0."""
+    return stat_expr(column, "sum") / F.lit(float(divisor))
+
+
+def scaled_group_sum(df: DataFrame, keys: Sequence[str], column: str,
+                     divisors: dict[str, float]) -> DataFrame:
+    """Per key, the sum of ``column`` divided by each divisor, named by ``divisors``' keys."""
+    return (df.where(_keys_present(keys)).groupBy(*[col(k) for k in keys])
+            .agg(*[scaled_sum(column, d).alias(n) for n, d in divisors.items()]))
+
+
 def to_long(df: DataFrame, ids: Sequence[str], values: Sequence[str] | None = None,
             name_col: str = "feature", value_col: str = "value",
             cast: str = "double") -> DataFrame:

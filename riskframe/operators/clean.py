@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riskframe.functions import col, finite
+from riskframe.functions import col, finite, safe_log1p
 from riskframe.operators.aggregate import MAX_VOCABULARY, numeric_columns, string_columns
 
 
@@ -99,6 +99,11 @@ def fill_constant(df: DataFrame, value, cols: Sequence[str] | None = None) -> Da
     return df.fillna(value, subset=list(cols))
 
 
+def log1p_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Overwrite amounts with ``log(1 + x)``; NULL outside the logarithm's domain."""
+    return df.withColumns({c: safe_log1p(c) for c in cols})
+
+
 @dataclass
 class ColumnValues:
     """Fitted per-column numbers (means, medians, ...), applied as NULL fills."""

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from riskframe.functions import col, finite
-from riskframe.operators.aggregate import numeric_columns, string_columns
+from riskframe.operators.aggregate import numeric_columns, stat_expr, string_columns
 from riskframe.operators.clean import null_shares, vocabulary_frame
 
 
@@ -34,6 +34,16 @@ def value_counts(df: DataFrame, columns: Sequence[str] | None = None) -> DataFra
     return vocabulary_frame(df, list(columns) if columns is not None else string_columns(df))
 
 
+def grouped_summary(df: DataFrame, keys: Sequence[str], spec: Sequence[tuple[str, str, str]]) -> DataFrame:
+    """Per group of ``keys``, the listed ``(column, stat, output_name)`` statistics
+    (mean, exact median, count, max, ...) in one aggregate; NULL keys form no group."""
+    present = F.lit(True)
+    for k in keys:
+        present = present & col(k).isNotNull()
+    return df.where(present).groupBy(*[col(k) for k in keys]).agg(
+        *[stat_expr(c, s).alias(n) for c, s, n in spec])
+
+
 def class_balance(df: DataFrame, label: str = "TARGET") -> DataFrame:
     """Rows and percent of all rows per label value."""
     counts = df.groupBy(col(label)).agg(F.count(F.lit(1)).alias("Total"))

@@ -7,6 +7,7 @@ sort-merge from measured sizes, so no side is broadcast on faith.
 
 from __future__ import annotations
 
+from functools import reduce
 from typing import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -93,6 +94,23 @@ def number_rows(df: DataFrame, order: Sequence[Column], name: str = "row_no") ->
                       (F.col("_off") + pos + F.lit(1)).cast("long").alias(name))
 
 
+def sort_rows(df: DataFrame, cols: Sequence[str], ascending: bool | Sequence[bool] = True) -> DataFrame:
+    """Rows sorted by ``cols``; NULLs go last in either direction."""
+    flags = [ascending] * len(cols) if isinstance(ascending, bool) else list(ascending)
+    return df.orderBy(*[col(c).asc_nulls_last() if a else col(c).desc_nulls_last()
+                        for c, a in zip(cols, flags)])
+
+
+def distinct_keys(df: DataFrame, key: str) -> DataFrame:
+    """The distinct values of one column (NULL included once) as a one-column table."""
+    return df.select(col(key)).distinct()
+
+
+def align_stats(frames: Sequence[DataFrame], key: str) -> DataFrame:
+    """Statistics tables lined up by their label column, keeping labels from any side."""
+    return reduce(lambda a, b: a.join(b, on=key, how="full"), frames)
+
+
 def head(df: DataFrame, n: int, order_by: Sequence[Column | str]) -> DataFrame:
     """First ``n`` rows in an explicit order (a top-k, not a full sort)."""
     return df.orderBy(*order_by).limit(n)

@@ -15,7 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.functions import col
-from riskframe.operators.aggregate import distinct_values, to_long
+from riskframe.operators.aggregate import (
+    category_counts,
+    distinct_values,
+    scaled_sum,
+    stat_expr,
+    to_long,
+    transform_over,
+)
 from riskframe.plans import profiling
 from riskframe.sources import read_table
 
@@ -34,22 +41,29 @@ def _unique_names(names: list[str], taken: set[str]) -> list[str]:
     return out
 
 
+def _on_loans(bureau: DataFrame, per_app: list, names: list[str]) -> DataFrame:
+    """Applicant-level aggregates repeated on each loan row (one aggregate joined back)."""
+    return transform_over(bureau, [KEY], per_app).select(KEY, LOAN_KEY, *names)
+
+
+def _category_names(bureau: DataFrame, fixed: list[str]) -> tuple[list, list[str], list, list[str]]:
+    statuses = distinct_values(bureau, "CREDIT_ACTIVE")
+    types = distinct_values(bureau, "CREDIT_TYPE")
+    names = _unique_names([str(v) for v in statuses] + [str(v) for v in types], set(fixed))
+    return statuses, names[:len(statuses)], types, names[len(statuses):]
+
+
 def loan_profile(bureau: DataFrame) -> DataFrame:
     """One row per bureau loan with its applicant's loan count, loans per status and
     per credit type, overdue and end-date extremes, largest debt and limit, and the
     most recent update as days ago; missing values filled with 0."""
-    statuses = distinct_values(bureau, "CREDIT_ACTIVE")
-    types = distinct_values(bureau, "CREDIT_TYPE")
     fixed = ["loans_count", "CREDIT_DAY_OVERDUE_max", "DAYS_CREDIT_ENDDATE_min", "DAYS_CREDIT_ENDDATE_max",
              "AMT_CREDIT_MAX_OVERDUE_max", "AMT_CREDIT_SUM_DEBT_max", "AMT_CREDIT_SUM_LIMIT_max",
              "DAYS_CREDIT_UPDATE_max", KEY, LOAN_KEY]
-    names = _unique_names([str(v) for v in statuses] + [str(v) for v in types], set(fixed))
-    status_names, type_names = names[:len(statuses)], names[len(statuses):]
-    a = col("CREDIT_ACTIVE")
-    t = col("CREDIT_TYPE")
-    per_app = (bureau.where(col(KEY).isNotNull()).groupBy(KEY).agg(
-        F.count(F.lit(1)).alias("loans_count"),
-        *[F.count(F.when(a == F.lit(v), 1)).alias(n) for v, n in zip(statuses, status_names)],
+    statuses, status_names, types, type_names = _category_names(bureau, fixed)
+    per_app = [
+        F.count(LOAN_KEY).alias("loans_count"),
+        *category_counts("CREDIT_ACTIVE", statuses, status_names),
         F.max("CREDIT_DAY_OVERDUE").cast("double").alias("CREDIT_DAY_OVERDUE_max"),
         F.min("DAYS_CREDIT_ENDDATE").alias("DAYS_CREDIT_ENDDATE_min"),
         F.max("DAYS_CREDIT_ENDDATE").alias("DAYS_CREDIT_ENDDATE_max"),
@@ -57,9 +71,9 @@ def loan_profile(bureau: DataFrame) -> DataFrame:
         F.max("AMT_CREDIT_SUM_DEBT").alias("AMT_CREDIT_SUM_DEBT_max"),
         F.max("AMT_CREDIT_SUM_LIMIT").alias("AMT_CREDIT_SUM_LIMIT_max"),
         (-F.max("DAYS_CREDIT_UPDATE")).cast("double").alias("DAYS_CREDIT_UPDATE_max"),
-        *[F.count(F.when(t == F.lit(v), 1)).alias(n) for v, n in zip(types, type_names)]))
-    loans = bureau.select(KEY, LOAN_KEY)
-    return loans.join(per_app, KEY, "left").fillna(0)
+        *category_counts("CREDIT_TYPE", types, type_names)]
+    names = [fixed[0], *status_names, *fixed[1:8], *type_names]
+    return _on_loans(bureau, per_app, names).fillna(0)
 
 
 def bureau_loan_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -67,6 +81,48 @@ def bureau_loan_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return loan_profile(read_table(spark, tables_dir, "bureau"))
 
 
+# Days since the loan was granted are summed and rescaled by half a year and by
+# a year (a rate-like figure, not a time window).
+HALF_YEAR_DAYS = -183
+YEAR_DAYS = -365
+
+
+def loan_days_profile(bureau: DataFrame) -> DataFrame:
+    """One row per bureau loan with its applicant's loan count, loans per status and
+    per credit type, days since the loans were granted (mean, max and min of the raw
+    negative days, each negated after aggregating, so ``_max`` is the most recent
+    loan), the summed days rescaled by half a year and a year, amount mean, max and
+    min, largest debt and limit, and the latest update as days ago. Not zero-filled:
+    a loan without an applicant id gets NULLs, and so do an applicant's status or
+    type counts when none of their loans has a status or type."""
+    fixed = ["loans_count", "DAYS_CREDIT_mean", "DAYS_CREDIT_max", "DAYS_CREDIT_min", "DAYS_CREDIT_6m",
+             "DAYS_CREDIT_12m", "AMT_CREDIT_SUM_mean", "AMT_CREDIT_SUM_max", "AMT_CREDIT_SUM_min",
+             "AMT_CREDIT_SUM_DEBT_max", "AMT_CREDIT_SUM_LIMIT_max", "DAYS_CREDIT_UPDATE_max", KEY, LOAN_KEY]
+    statuses, status_names, types, type_names = _category_names(bureau, fixed)
+    per_app = [
+        F.count(LOAN_KEY).alias("loans_count"),
+        *category_counts("CREDIT_ACTIVE", statuses, status_names, null_if_unseen=True),
+        (-stat_expr("DAYS_CREDIT", "mean")).alias("DAYS_CREDIT_mean"),
+        (-stat_expr("DAYS_CREDIT", "max")).alias("DAYS_CREDIT_max"),
+        (-stat_expr("DAYS_CREDIT", "min")).alias("DAYS_CREDIT_min"),
+        scaled_sum("DAYS_CREDIT", HALF_YEAR_DAYS).alias("DAYS_CREDIT_6m"),
+        scaled_sum("DAYS_CREDIT", YEAR_DAYS).alias("DAYS_CREDIT_12m"),
+        stat_expr("AMT_CREDIT_SUM", "mean").alias("AMT_CREDIT_SUM_mean"),
+        stat_expr("AMT_CREDIT_SUM", "max").alias("AMT_CREDIT_SUM_max"),
+        stat_expr("AMT_CREDIT_SUM", "min").alias("AMT_CREDIT_SUM_min"),
+        stat_expr("AMT_CREDIT_SUM_DEBT", "max").alias("AMT_CREDIT_SUM_DEBT_max"),
+        stat_expr("AMT_CREDIT_SUM_LIMIT", "max").alias("AMT_CREDIT_SUM_LIMIT_max"),
+        (-stat_expr("DAYS_CREDIT_UPDATE", "max")).alias("DAYS_CREDIT_UPDATE_max"),
+        *category_counts("CREDIT_TYPE", types, type_names, null_if_unseen=True)]
+    names = [fixed[0], *status_names, *fixed[1:12], *type_names]
+    return _on_loans(bureau, per_app, names)
+
+
+def bureau_days_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per bureau loan: the applicant's loan timing and amount profile repeated on the loan row."""
+    return loan_days_profile(read_table(spark, tables_dir, "bureau"))
+
+
 def _section(df: DataFrame, name: str, item, values: list[str]) -> DataFrame:
     keyed = df.select(item.cast("string").alias("item"), *[col(v) for v in values])
     return to_long(keyed, ["item"], values, "metric", "value").select(

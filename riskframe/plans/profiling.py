@@ -296,12 +296,11 @@ def income_type_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     train = _train(spark, tables_dir)
     years = tenure_years()
     age = days_to_years("DAYS_BIRTH")
-    return (train.where(col("NAME_INCOME_TYPE").isNotNull())
-            .select("NAME_INCOME_TYPE", years.alias("y"), age.alias("a"))
-            .groupBy("NAME_INCOME_TYPE")
-            .agg(F.avg("y").alias("years_employed_mean"), F.median("y").alias("years_employed_median"),
-                 F.count("y").alias("years_employed_count"), F.max("y").alias("years_employed_max"),
-                 F.median("a").alias("age_median")))
+    rows = train.select("NAME_INCOME_TYPE", years.alias("y"), age.alias("a"))
+    return profile.grouped_summary(rows, ["NAME_INCOME_TYPE"], [
+        ("y", "mean", "years_employed_mean"), ("y", "median", "years_employed_median"),
+        ("y", "count", "years_employed_count"), ("y", "max", "years_employed_max"),
+        ("a", "median", "age_median")])
 
 
 INCOME_TYPE_SUMMARY_SQL = """

@@ -60,8 +60,12 @@ def _close(a, b, rel: float, abs_: float) -> bool:
 def assert_matches_sql(df, sql: str, tables_dir: str, key: list[str] | None = None,
                        rel: float = 1e-9, abs_: float = 1e-9) -> None:
     """Assert the Spark DataFrame equals the SQL result as a multiset of rows."""
-    got = df.toPandas()
-    want = duckdb_frame(tables_dir, sql)
+    assert_frames_match(df.toPandas(), duckdb_frame(tables_dir, sql), key, rel, abs_)
+
+
+def assert_frames_match(got: pd.DataFrame, want: pd.DataFrame, key: list[str] | None = None,
+                        rel: float = 1e-9, abs_: float = 1e-9) -> None:
+    """Assert two pandas frames hold the same multiset of rows (NaN and None alike)."""
     assert list(got.columns) == list(want.columns) or sorted(got.columns) == sorted(want.columns), (
         f"columns differ: {list(got.columns)} vs {list(want.columns)}")
     columns = list(got.columns)
