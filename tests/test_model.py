@@ -89,3 +89,20 @@ def test_smote_rows_are_on_neighbour_segments(spark):
                 if -1e-9 <= u <= 1 + 1e-9 and np.allclose(mino[i] + u * d, s, atol=1e-9):
                     found = True
         assert found
+
+
+def test_library_settings_map_or_refuse():
+    from riskframe.operators.model import BoostParams, boost_params_from
+    p = boost_params_from({"learning_rate": 0.05, "n_estimators": 300, "max_depth": 5,
+                           "colsample_bytree": 0.8, "subsample": 0.9, "random_state": 7,
+                           "reg_alpha": 0, "scale_pos_weight": 1})
+    assert (p.step_size, p.max_rounds, p.max_depth, p.feature_fraction, p.subsample, p.seed) == \
+        (0.05, 300, 5, 0.8, 0.9, 7)
+    with pytest.raises(ValueError, match="num_leaves.*reg_lambda"):
+        boost_params_from({"num_leaves": 35, "reg_lambda": 0.1})
+    with pytest.raises(ValueError, match="unknown"):
+        boost_params_from({"tree_method": "hist"})
+    with pytest.raises(ValueError, match="max_depth"):
+        boost_params_from({"max_depth": -1})
+    with pytest.raises(ValueError, match="step_size"):
+        BoostParams(step_size=0.0)
