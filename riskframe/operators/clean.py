@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from riskframe.functions import col, finite, safe_log1p
 from riskframe.operators.aggregate import MAX_VOCABULARY, numeric_columns, string_columns
+from riskframe.operators.quantiles import exact_quantiles
 
 
 # --------------------------------------------------------------------------- null shares
@@ -148,18 +149,21 @@ def mean_fill_frame(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def median_frame(df: DataFrame, columns: Sequence[str], exact: bool = True,
                  accuracy: int = 10000, name: str = "median") -> DataFrame:
-    """Per-column medians as a lazy ``(column_name, median)`` table, one aggregate.
+    """Per-column medians as a lazy ``(column_name, median)`` table.
 
-    Exact medians use Spark's ``median`` (mean of the two middle values for an
-    even count); its buffer holds each column's distinct values. The
-    approximate form uses ``percentile_approx`` with a bounded sketch, whose
-    rank error is at most ``1/accuracy`` of the count.
+    Exact medians (mean of the two middle values for an even count) are ranked
+    by a distributed sort (:func:`exact_quantiles`), so no task holds a whole
+    column. The approximate form is one aggregate of ``percentile_approx``
+    with a bounded sketch, whose rank error is at most ``1/accuracy`` of the
+    count.
     """
     if exact:
-        aggs = [F.median(col(c).cast("double")).alias(f"_q{i}") for i, c in enumerate(columns)]
-    else:
-        aggs = [F.percentile_approx(col(c).cast("double"), 0.5, accuracy).alias(f"_q{i}")
-                for i, c in enumerate(columns)]
+        names = df.sparkSession.createDataFrame([(c, i) for i, c in enumerate(columns)],
+                                                "column_name string, _pos int")
+        medians = exact_quantiles(df, columns, [0.5]).select("column_name", F.col("value").alias(name))
+        return names.join(medians, "column_name", "left").orderBy("_pos").select("column_name", name)
+    aggs = [F.percentile_approx(col(c).cast("double"), 0.5, accuracy).alias(f"_q{i}")
+            for i, c in enumerate(columns)]
     one = df.agg(*aggs)
     pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"_q{i}").alias(name))
                       for i, c in enumerate(columns)])

@@ -20,6 +20,7 @@ from pyspark.sql.window import Window
 from riskframe.functions import col, finite
 from riskframe.operators.aggregate import numeric_columns, stat_expr, string_columns
 from riskframe.operators.clean import null_shares, vocabulary_frame
+from riskframe.operators.quantiles import exact_quantiles
 
 
 def column_kinds(df: DataFrame, table_name: str) -> list[tuple]:
@@ -63,27 +64,42 @@ def missing_report(df: DataFrame, table_name: str) -> DataFrame:
 
 def describe(df: DataFrame, columns: Sequence[str] | None = None, exact: bool = True,
              accuracy: int = 10000) -> DataFrame:
-    """count, mean, sample std, min, quartiles and max per numeric column, one aggregate.
+    """count, mean, sample std, min, quartiles and max per numeric column.
 
-    Exact quartiles interpolate linearly between the order statistics around
-    ``(n-1)p``; the approximate form takes ``percentile_approx`` with a bounded
-    sketch (rank error at most ``count / accuracy``).
+    Moments come from one aggregate. Exact quartiles interpolate linearly
+    between the order statistics around ``(n-1)p`` and are ranked by a
+    distributed sort (:func:`exact_quantiles`), never buffered in one task;
+    the approximate form takes ``percentile_approx`` with a bounded sketch
+    (rank error at most ``count / accuracy``) inside the same aggregate.
     """
     columns = list(columns) if columns is not None else numeric_columns(df)
+    probs = [0.25, 0.5, 0.75]
     aggs = []
     for i, c in enumerate(columns):
         x = col(c).cast("double")
-        q = (F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))) if exact
-             else F.percentile_approx(x, [0.25, 0.5, 0.75], accuracy))
         aggs += [F.count(x).alias(f"c{i}"), F.avg(x).alias(f"m{i}"), F.stddev_samp(x).alias(f"s{i}"),
-                 F.min(x).alias(f"lo{i}"), F.max(x).alias(f"hi{i}"), q.alias(f"q{i}")]
+                 F.min(x).alias(f"lo{i}"), F.max(x).alias(f"hi{i}")]
+        if not exact:
+            aggs.append(F.percentile_approx(x, probs, accuracy).alias(f"q{i}"))
     one = df.agg(*aggs)
-    rows = F.array(*[F.struct(
-        F.lit(c).alias("column_name"), F.col(f"c{i}").alias("count"), F.col(f"m{i}").alias("mean"),
-        F.col(f"s{i}").alias("std"), F.col(f"lo{i}").alias("min"),
-        F.col(f"q{i}")[0].alias("q25"), F.col(f"q{i}")[1].alias("q50"), F.col(f"q{i}")[2].alias("q75"),
-        F.col(f"hi{i}").alias("max")) for i, c in enumerate(columns)])
-    return one.select(F.inline(rows))
+
+    def fields(i: int, c: str) -> list:
+        out = [F.lit(c).alias("column_name"), F.lit(i).alias("_pos"), F.col(f"c{i}").alias("count"),
+               F.col(f"m{i}").alias("mean"), F.col(f"s{i}").alias("std"), F.col(f"lo{i}").alias("min")]
+        if not exact:
+            out += [F.col(f"q{i}")[j].alias(n) for j, n in enumerate(("q25", "q50", "q75"))]
+        return out + [F.col(f"hi{i}").alias("max")]
+
+    rows = F.array(*[F.struct(*fields(i, c)) for i, c in enumerate(columns)])
+    stats = one.select(F.inline(rows))
+    if exact:
+        q = exact_quantiles(df, columns, probs)
+        wide = q.groupBy("column_name").agg(
+            *[F.max(F.when(F.col("p") == F.lit(p), F.col("value"))).alias(n)
+              for p, n in zip(probs, ("q25", "q50", "q75"))])
+        stats = stats.join(wide, "column_name", "left")
+    return stats.orderBy("_pos").select("column_name", "count", "mean", "std", "min", "q25", "q50",
+                                        "q75", "max")
 
 
 def category_shares(df: DataFrame, columns: Sequence[str]) -> DataFrame:

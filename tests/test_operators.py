@@ -76,3 +76,27 @@ def test_grouped_summary_exact_median(loans):
                                            ("days", "count", "n"), ("days", "max", "mx")]).collect()}
     assert got[1] == (-200.0, -200.0, 2, -100.0)
     assert got[3] == (None, None, 0, None) and None not in got
+
+
+def test_exact_quantiles_match_numpy_across_partitions(spark):
+    import numpy as np
+    from riskframe.operators.quantiles import exact_quantiles
+    rng = np.random.default_rng(5)
+    rows = []
+    for i in range(3000):
+        g = "hot" if i % 3 else f"g{i % 7}"
+        a = float(rng.integers(0, 40)) if i % 11 else None   # ties and NULLs
+        b = float(rng.normal()) if g != "g2" else None         # a group with no values
+        rows.append((g, a, b))
+    df = spark.createDataFrame(rows, "g string, a double, b double").repartition(13)
+    probs = [0.0, 0.25, 0.5, 0.9, 1.0]
+    got = {(r["g"], r["column_name"], r["p"]): r["value"]
+           for r in exact_quantiles(df, ["a", "b"], probs, ["g"]).collect()}
+    for g in {r[0] for r in rows}:
+        for j, c in enumerate(["a", "b"]):
+            vals = np.array([r[j + 1] for r in rows if r[0] == g and r[j + 1] is not None])
+            for p in probs:
+                if len(vals) == 0:
+                    assert (g, c, p) not in got
+                else:
+                    assert got[(g, c, p)] == pytest.approx(np.percentile(vals, p * 100), rel=1e-12, abs=1e-12)
