@@ -37,12 +37,26 @@ def value_counts(df: DataFrame, columns: Sequence[str] | None = None) -> DataFra
 
 def grouped_summary(df: DataFrame, keys: Sequence[str], spec: Sequence[tuple[str, str, str]]) -> DataFrame:
     """Per group of ``keys``, the listed ``(column, stat, output_name)`` statistics
-    (mean, exact median, count, max, ...) in one aggregate; NULL keys form no group."""
+    (mean, exact median, count, max, ...); NULL keys form no group.
+
+    Algebraic statistics share one aggregate. Exact medians are ranked by a
+    distributed sort (:func:`exact_quantiles`) and joined on the keys, so a
+    group holding most rows is never buffered in one task.
+    """
     present = F.lit(True)
     for k in keys:
         present = present & col(k).isNotNull()
-    return df.where(present).groupBy(*[col(k) for k in keys]).agg(
-        *[stat_expr(c, s).alias(n) for c, s, n in spec])
+    rows = df.where(present)
+    keys = list(keys)
+    simple = [stat_expr(c, s).alias(n) for c, s, n in spec if s != "median"]
+    medians = [(c, n) for c, s, n in spec if s == "median"]
+    out = rows.groupBy(*[col(k) for k in keys]).agg(*simple) if simple else rows.select(*keys).distinct()
+    if medians:
+        q = exact_quantiles(rows, sorted({c for c, _ in medians}), [0.5], keys)
+        wide = q.groupBy(*keys).agg(*[F.max(F.when(F.col("column_name") == F.lit(c), F.col("value"))).alias(n)
+                                      for c, n in medians])
+        out = out.join(wide, keys, "left")
+    return out.select(*keys, *[n for _, _, n in spec])
 
 
 def class_balance(df: DataFrame, label: str = "TARGET") -> DataFrame:
