@@ -48,7 +48,12 @@ def string_columns(df: DataFrame, exclude: Iterable[str] = ()) -> list[str]:
 
 
 def stat_expr(column: str, stat: str) -> Column:
-    """One statistic of one column; counts are long, everything else double."""
+    """One statistic of one column; counts are long, everything else double.
+
+    ``median`` here is Spark's exact aggregate, which buffers a group's
+    distinct values; :func:`riskframe.operators.profile.grouped_summary` ranks
+    medians by a distributed sort instead and suits groups of any size.
+    """
     c = col(column)
     if stat == "count":
         return F.count(c)
