@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.llm.shared import connected_components, corpus_table, hot_join, saved
+from riskframe.llm.shared import connected_components, corpus_table, hot_join, prefilter, saved
 from riskframe.llm.words import GOLDEN, hash_words, mix, slices
 
 # 24 bands of 4 MinHashes: two documents of similarity 0.85 share no band with a
@@ -186,7 +186,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         F.col("node").alias("id"), "component", pairs.alias("pairs"),
         F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("component"), F.lit(buckets))).otherwise(F.col("component"))
         .alias("bucket"), (F.col("blocks") > 1).alias("large")), "placed")
-    candidates = texts.join(placed, "id").select("id", "text", "component", "bucket", "large", F.inline("pairs"))
+    candidates = prefilter(texts, placed, "id").join(placed, "id").select("id", "text", "component", "bucket", "large", F.inline("pairs"))
     links = candidates.groupBy("large", "bucket", "i", "j").applyInArrow(_links(shingle_words, percent), "a long, b long")
     components = connected_components(links)
     labels = saved(sets.select(*same, F.col("id").alias("node")).join(components, "node", "left")

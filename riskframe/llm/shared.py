@@ -45,6 +45,16 @@ def hot_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner") ->
             .join(right.withColumn(hashed, F.xxhash64(key)), [hashed, key], how).drop(hashed))
 
 
+def prefilter(df: DataFrame, wanted: DataFrame, key: str, slots: int = 1 << 20) -> DataFrame:
+    """Most rows of ``df`` whose key is not in ``wanted`` go before a join shuffles them.
+
+    Keys are hashed to ``slots`` numbers and only the numbers are broadcast, so at most
+    that many rows whatever the size of ``wanted``. No wanted row is lost."""
+    slot = free_name(df, "_slot")
+    found = wanted.select(F.pmod(F.xxhash64(key), F.lit(slots)).alias(slot)).distinct()
+    return df.withColumn(slot, F.pmod(F.xxhash64(key), F.lit(slots))).join(F.broadcast(found), slot, "left_semi").drop(slot)
+
+
 def _sum(edges: DataFrame) -> tuple:
     row = edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).collect()[0]
     return row[0], row[1]
