@@ -8,10 +8,11 @@ needs the fewest wins.
 from __future__ import annotations
 
 import pickle
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
@@ -26,13 +27,12 @@ LANE = 256
 UNKNOWN = "und"
 
 
-def _classes() -> np.ndarray:
-    """One symbol per byte: 0 for what is not part of a letter, then a-z, then the bytes
-    of all other letters."""
-    table = np.zeros(256, dtype=np.int32)
-    table[97:123] = np.arange(1, 27)
-    table[128:] = np.arange(27, 155)
-    return table
+# One class per byte: 0 for what is not part of a letter, then a-z, then the bytes of all
+# other letters. PADDING fills up short texts.
+CLASSES = np.zeros(256, dtype=np.uint8)
+CLASSES[97:123] = np.arange(1, 27)
+CLASSES[128:] = np.arange(27, 155)
+PADDING = 155
 
 
 def suffix_automaton(symbols: list[int]) -> list[dict[int, int]]:
@@ -66,80 +66,83 @@ def suffix_automaton(symbols: list[int]) -> list[dict[int, int]]:
     return step
 
 
-def phrase_table(text: bytes) -> tuple[np.ndarray, np.ndarray, int]:
-    """A language's parsing table, the symbol of every byte and the padding symbol.
+def phrase_table(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """A language's parsing table and the symbol of every byte class.
 
     ``table[state + symbol]`` is twice the next state's row, plus one where the phrase
     ends there and the symbol begins the next one. Padding leads to the start and ends
     nothing."""
-    raw = _classes()[np.frombuffer(text, dtype=np.uint8)]
-    used = np.unique(np.append(raw, 0))
-    # Symbols that the sample lacks share one that no phrase contains.
-    symbol = np.full(155, len(used), dtype=np.int32)
-    symbol[used] = np.arange(len(used))
+    classes = CLASSES[np.frombuffer(text, dtype=np.uint8)]
+    used = np.unique(np.append(classes, 0))
+    # Classes that the sample lacks share a symbol that no phrase contains.
     width = len(used) + 2
-    step = suffix_automaton(symbol[raw].tolist())
+    symbol = np.full(PADDING + 1, len(used), dtype=np.int32)
+    symbol[used] = np.arange(len(used))
+    symbol[PADDING] = width - 1
+    step = suffix_automaton(symbol[classes].tolist())
     table = np.full((len(step), width), -1, dtype=np.int64)
     for state, moves in enumerate(step):
         table[state, list(moves)] = np.fromiter(moves.values(), dtype=np.int64, count=len(moves))
-    start = np.maximum(table[0], 0)
-    table = np.where(table < 0, 2 * width * start + 1, 2 * width * table)
+    table = np.where(table < 0, 2 * width * np.maximum(table[0], 0) + 1, 2 * width * table)
     table[:, width - 1] = 0
-    return table.astype(np.int32).reshape(-1), symbol[_classes()], width - 1
+    return table.astype(np.int32).reshape(-1), symbol
 
 
 def _learn(text: pa.Table) -> pa.Table:
-    data, _ = text_bytes(text.sort_by([("rank", "ascending")]).column("text").combine_chunks())
+    data, _ = text_bytes(pc.utf8_lower(text.sort_by([("rank", "ascending")]).column("text").combine_chunks()))
     model = pickle.dumps(phrase_table(data[:SAMPLE_BYTES].tobytes()))
     return pa.table({"lang": pa.array([text["lang"][0].as_py()], pa.string()), "model": pa.array([model], pa.binary())})
 
 
-def learn_languages(labelled: DataFrame) -> dict[str, tuple[np.ndarray, np.ndarray, int]]:
+def learn_languages(labelled: DataFrame) -> dict[str, tuple[np.ndarray, np.ndarray]]:
     """One parsing table per language from ``(id, text, lang)``, each of at most
     ``SAMPLE_BYTES`` of text, whatever the size of the input."""
     first = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
     picked = labelled.where("lang is not null and id is not null").select("id", "lang").withColumn(
         "rank", F.row_number().over(first)).where(F.col("rank") <= SAMPLE_DOCS)
-    sample = labelled.select("id", F.lower("text").alias("text")).join(F.broadcast(picked), "id")
+    sample = labelled.select("id", "text").join(F.broadcast(picked), "id")
     rows = sample.groupBy("lang").applyInArrow(_learn, "lang string, model binary").collect()
     return {r["lang"]: pickle.loads(r["model"]) for r in sorted(rows, key=lambda r: r["lang"])}
 
 
-def count_phrases(texts: pa.Array, model: tuple[np.ndarray, np.ndarray, int]) -> np.ndarray:
-    """The number of phrases that each text needs. Texts are parsed side by side in
-    lanes of ``LANE`` bytes; every lane begins a new phrase."""
-    table, symbol, padding = model
+def count_phrases(texts: pa.Array, models: Sequence[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """The number of phrases that each text needs in each language (a row per language).
+    Texts are parsed side by side in lanes of ``LANE`` bytes; every lane begins a new phrase."""
     data, bounds = text_bytes(texts)
     lanes = -(-np.diff(bounds) // LANE)
     owner = np.repeat(np.arange(len(lanes)), lanes)
     number = np.arange(len(owner)) - np.repeat(np.cumsum(lanes) - lanes, lanes)
     filled = np.minimum(np.diff(bounds)[owner] - number * LANE, LANE)
-    rows = np.full((len(owner), LANE), padding, dtype=np.int32)
-    rows[np.arange(LANE) < filled[:, None]] = symbol[data]
-    state = np.zeros(len(owner), dtype=np.int32)
-    phrases = np.ones(len(owner), dtype=np.int32)
-    for column in np.ascontiguousarray(rows.T):
-        state = table[state + column]
-        phrases += state & 1
-        state >>= 1
-    return np.bincount(owner, phrases, minlength=len(lanes)).astype(np.int64)
-
-
-def _predict(models, folded: str, letters: str, added: list[str]
+    rows = np.full((len(owner), LANE), PADDING, dtype=np.uint8)
+    rows[np.arange(LANE) < filled[:, None]] = CLASSES[data]
+    columns = np.ascontiguousarray(rows.T)
+    out = []
+    for table, symbol in models:
+        state = np.zeros(len(owner), dtype=np.int32)
+        phrases = np.ones(len(owner), dtype=np.int32)
+        for column in columns:
+            state = table[state + symbol[column]]
+            phrases += state & 1
+            state >>= 1
+        out.append(np.bincount(owner, phrases, minlength=len(lanes)).astype(np.int64))
+    return np.array(out)
+
+
+def _predict(models, text: str, letters: str, added: list[str]
              ) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Per text, the language of fewest phrases and how clearly it leads."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         languages = list(models.value)
-        for batch in slices(batches, folded, 4 << 20):
-            counts = np.array([count_phrases(batch.column(folded), models.value[k]) for k in languages])
+        for batch in slices(batches, text, 4 << 20):
+            counts = count_phrases(pc.utf8_lower(batch.column(text)), list(models.value.values()))
             best = counts.argmin(axis=0)
             least = counts.min(axis=0)
             others = np.where(np.arange(len(languages))[:, None] == best, np.iinfo(np.int64).max, counts).min(axis=0)
             known = batch.column(letters).to_numpy(zero_copy_only=False)
             lang = pa.array(np.where(known, np.array(languages, dtype=object)[best], UNKNOWN), pa.string())
             score = pa.array(np.where(known, 1.0 - least / np.maximum(others, 1), 0.0))
-            kept = batch.drop_columns([folded, letters])
+            kept = batch.drop_columns([letters])
             yield pa.record_batch([*kept.columns, lang, score], names=[*kept.schema.names, *added])
 
     return run
@@ -158,13 +161,12 @@ def identify_language(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_i
     """
     models = learn_languages(labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
                                              F.col(lang_col).alias("lang")).where("text is not null"))
-    lang, score, folded, letters = (free_name(docs, n) for n in ("lang_pred", "score", "_folded", "_letters"))
+    lang, score, letters = (free_name(docs, n) for n in ("lang_pred", "score", "_letters"))
     if not models:
         return docs.withColumn(lang, F.lit(UNKNOWN)).withColumn(score, F.lit(0.0))
-    texts = docs.withColumn(folded, F.lower(text_col)).withColumn(
-        letters, F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False)))
+    texts = docs.withColumn(letters, F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False)))
     schema = StructType([*docs.schema.fields, StructField(lang, StringType()), StructField(score, DoubleType())])
-    return texts.mapInArrow(_predict(docs.sparkSession.sparkContext.broadcast(models), folded, letters, [lang, score]), schema)
+    return texts.mapInArrow(_predict(docs.sparkSession.sparkContext.broadcast(models), text_col, letters, [lang, score]), schema)
 
 
 def in_held_out_fold(id_col: str = "doc_id") -> Column:
