@@ -97,9 +97,12 @@ def _learn(text: pa.Table) -> pa.Table:
 def learn_languages(labelled: DataFrame) -> dict[str, tuple[np.ndarray, np.ndarray]]:
     """One parsing table per language from ``(id, text, lang)``, each of at most
     ``SAMPLE_BYTES`` of text, whatever the size of the input."""
-    first = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
-    picked = labelled.where("lang is not null and id is not null").select("id", "lang").withColumn(
-        "rank", F.row_number().over(first)).where(F.col("rank") <= SAMPLE_DOCS)
+    taught = labelled.where("lang is not null and id is not null").select("id", "lang", F.xxhash64("id").alias("h"))
+    # A first cut by hash leaves a few times SAMPLE_DOCS per language, however many there are.
+    every = taught.groupBy("lang").agg(F.floor(F.count(F.lit(1)) / (4 * SAMPLE_DOCS) + 1).alias("every"))
+    first = Window.partitionBy("lang").orderBy("h", "id")
+    picked = (taught.join(F.broadcast(every), "lang").where(F.pmod("h", "every") == 0)
+              .select("id", "lang", F.row_number().over(first).alias("rank")).where(F.col("rank") <= SAMPLE_DOCS))
     sample = labelled.select("id", "text").join(F.broadcast(picked), "id")
     rows = sample.groupBy("lang").applyInArrow(_learn, "lang string, model binary").collect()
     return {r["lang"]: pickle.loads(r["model"]) for r in sorted(rows, key=lambda r: r["lang"])}

@@ -31,7 +31,8 @@ from riskframe.session import work_path
 MAGIC = b"TOKFRM01"
 TRAILER = np.dtype([("index_at", "<u8"), ("documents", "<u8"), ("dictionary", "V32"), ("magic", "V8")])
 INDEX = np.dtype([("id", "<i8"), ("frame_at", "<u8"), ("tokens", "<u8")])
-# The dictionary is trained on the ids of this many documents of at most SAMPLE_CHARS.
+# The dictionary is trained on the ids of about this many documents, of those of at most
+# SAMPLE_CHARS, picked by hash; what it is fitted to changes file sizes only.
 SAMPLE_DOCS, SAMPLE_CHARS, DICTIONARY_BYTES = 1000, 16_384, 65_536
 READ_BYTES = 8 << 20
 # Stands in the index for a document without an id.
@@ -47,8 +48,9 @@ def read_tokenizer(path: str | None = None) -> str:
 
 def train_dictionary(texts: DataFrame, tokenizer: str) -> bytes:
     """A dictionary fitted to the ids of a bounded sample, or none if it is too small."""
-    sample = (texts.where(F.length("text") <= SAMPLE_CHARS).orderBy(F.xxhash64("id", "text")).limit(SAMPLE_DOCS)
-              .select("text").collect())
+    every = texts.count() // SAMPLE_DOCS + 1
+    sample = (texts.where((F.pmod(F.xxhash64("id", "text"), F.lit(every)) == 0) & (F.length("text") <= SAMPLE_CHARS))
+              .select("text").limit(2 * SAMPLE_DOCS).collect())
     ids, first = encoder(tokenizer).encode(pa.array([r["text"] for r in sample], pa.string()))
     parts = [ids[a:b].tobytes() for a, b in zip(first[:-1], first[1:])]
     if sum(map(len, parts)) < 20 * DICTIONARY_BYTES:
