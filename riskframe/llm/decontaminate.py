@@ -99,7 +99,7 @@ def _find(benchmark, text_col: str, item_col: str, matched_col: str
     """Note on every row the item that agrees in most words, if it beats the one noted."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, text_col, 4 << 20):
+        for batch in slices(batches, text_col, 2 << 20):
             best = list(zip(batch.column(matched_col).to_pylist(), batch.column(item_col).to_pylist()))
             for text, item, agree in benchmark.value.leaks(hash_words(batch.column(text_col), separators=BREAKS)):
                 name = benchmark.value.ids[item]

@@ -15,8 +15,8 @@ import pyarrow as pa
 
 from riskframe.llm.words import SPACE, hash_spans, spread, text_bytes
 
-SLOT_BITS = 22
-STORE_LIMIT = 1 << 25
+SLOT_BITS = 21
+STORE_LIMIT = 1 << 23
 JOINED_PIECES = 16
 
 
@@ -70,12 +70,12 @@ class PieceEncoder:
         at[order], size[order] = first[:-1] + self._keep(ids), np.diff(first)
         return at, size
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """All ids back to back, and where each text's ids begin (one more entry than
-        texts). A null text has none."""
+    def _pieces(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Where the ids of each piece are stored, how many there are, and where each
+        text's ids begin."""
         data, bounds = text_bytes(texts)
         if not len(data):
-            return np.zeros(0, dtype=np.uint32), np.zeros(len(texts) + 1, dtype=np.int64)
+            return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64), np.zeros(len(texts) + 1, dtype=np.int64)
         if self.used > STORE_LIMIT:
             self._forget()
         # Cut before white space that follows a plain ASCII character or a two-byte
@@ -100,7 +100,17 @@ class PieceEncoder:
             at[missing], size[missing] = new_at[back], new_size[back]
             self.key[slot[pick]], self.at[slot[pick]], self.size[slot[pick]] = new, new_at, new_size
         token_first = np.concatenate([[0], np.cumsum(size)])
-        return self.store[spread(at, size)], token_first[np.searchsorted(starts, bounds)]
+        return at, size, token_first[np.searchsorted(starts, bounds)]
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All ids back to back, and where each text's ids begin (one more entry than
+        texts). A null text has none."""
+        at, size, first = self._pieces(texts)
+        return self.store[spread(at, size)], first
+
+    def count(self, texts: pa.Array) -> np.ndarray:
+        """The number of ids of each text."""
+        return np.diff(self._pieces(texts)[2])
 
 
 _ENCODERS: dict[int, PieceEncoder] = {}

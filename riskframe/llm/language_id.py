@@ -137,7 +137,7 @@ def _predict(models, text: str, letters: str, added: list[str]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         languages = list(models.value)
-        for batch in slices(batches, text, 4 << 20):
+        for batch in slices(batches, text, 2 << 20):
             counts = count_phrases(pc.utf8_lower(batch.column(text)), list(models.value.values()))
             best = counts.argmin(axis=0)
             least = counts.min(axis=0)

@@ -18,7 +18,7 @@ from riskframe.llm.words import slices
 
 SEQUENCE_TOKENS = 2048
 # Documents are packed in groups of about this many, chosen by the hash of their id.
-GROUP_DOCS = 2048
+GROUP_DOCS = 512
 
 
 def best_fit(sizes: list[int], sources: list[int], clusters: list[int], capacity: int) -> list[int]:
@@ -56,10 +56,10 @@ def _count_tokens(tokenizer, text: str, tokens: str) -> Callable[[Iterator[pa.Re
     """Replace each text by its number of token ids."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, text, 4 << 20):
-            _, first = encoder(tokenizer.value).encode(batch.column(text))
+        for batch in slices(batches, text, 2 << 20):
+            many = encoder(tokenizer.value).count(batch.column(text))
             kept = batch.drop_columns([text])
-            yield pa.record_batch([*kept.columns, pa.array(np.diff(first), pa.int64())],
+            yield pa.record_batch([*kept.columns, pa.array(many, pa.int64())],
                                   names=[*kept.schema.names, tokens])
 
     return run
@@ -127,10 +127,9 @@ def pack_documents(docs: DataFrame, capacity: int = SEQUENCE_TOKENS, id_col: str
 
 
 def pack_texts(docs: DataFrame, capacity: int = SEQUENCE_TOKENS, tokenizer_path: str | None = None) -> DataFrame:
-    """Count the tokens of ``documents`` rows and pack them; copies that differ only in
-    white space or case are one duplicate cluster."""
-    plain = F.xxhash64(F.lower(F.regexp_replace("text", r"\s+", " ")))
-    texts = docs.select("doc_id", "source", F.when(F.col("text").isNotNull(), plain).alias("cluster"), "text")
+    """Count the tokens of ``documents`` rows and pack them; equal texts are one duplicate
+    cluster."""
+    texts = docs.select("doc_id", "source", F.when(F.col("text").isNotNull(), F.xxhash64("text")).alias("cluster"), "text")
     return pack_documents(count_tokens(texts, tokenizer_path=tokenizer_path), capacity)
 
 
