@@ -27,7 +27,6 @@ STATS = ("count", "mean", "max", "min", "sum", "var", "std", "median", "size")
 
 # Above this many distinct values a crosstab or vocabulary is refused: each value
 # becomes an expression of one plan.
-MAX_VOCABULARY = 5000
 
 
 def is_numeric(dt: T.DataType) -> bool:
@@ -148,15 +147,9 @@ def count_distinct_by(column: str, name: str) -> Column:
     return F.count_distinct(col(column)).alias(name)
 
 
-def distinct_values(df: DataFrame, column: str, limit: int = MAX_VOCABULARY) -> list:
-    """Sorted distinct non-null values of a column (a small vocabulary job).
-
-    Raises when the column holds more than ``limit`` values.
-    """
-    rows = (df.where(col(column).isNotNull()).select(col(column).alias("v")).distinct()
-            .limit(limit + 1).collect())
-    if len(rows) > limit:
-        raise ValueError(f"{column} has more than {limit} distinct values")
+def distinct_values(df: DataFrame, column: str) -> list:
+    """Sorted distinct non-null values of a category column."""
+    rows = df.where(col(column).isNotNull()).select(col(column).alias("v")).distinct().collect()
     return sorted(r["v"] for r in rows)
 
 
@@ -164,8 +157,8 @@ def crosstab_long(df: DataFrame, key: str, column: str, values: Sequence | None
                   name: str = "n") -> DataFrame:
     """Rows per key and value of a column, 0 where absent, in long form.
 
-    One aggregate of conditional counts per value (a pivot), then an inline of
-    ``(value, n)`` pairs, so neither a cross join nor a second shuffle is needed.
+    Rows are counted per key and value, gathered into one map per key, and every
+    value is looked up there, so the plan does not widen with the number of values.
     """
     if values is None:
         values = distinct_values(df, column)
@@ -173,12 +166,11 @@ def crosstab_long(df: DataFrame, key: str, column: str, values: Sequence | None
         return df.sparkSession.createDataFrame(
             [], T.StructType([df.schema[key], T.StructField("value", df.schema[column].dataType),
                               T.StructField(name, T.LongType())]))
-    c = col(column)
-    counts = [F.count(F.when(c == F.lit(v), F.lit(1))).alias(f"_n{i}") for i, v in enumerate(values)]
-    wide = df.where(col(key).isNotNull()).groupBy(col(key)).agg(*counts)
-    pairs = F.array(*[F.struct(F.lit(v).alias("value"), F.col(f"_n{i}").alias(name))
-                      for i, v in enumerate(values)])
-    return wide.select(col(key), F.inline(pairs))
+    counts = df.where(col(key).isNotNull()).groupBy(col(key), col(column).alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
+    found = counts.groupBy(col(key)).agg(F.map_from_entries(F.collect_list(
+        F.when(F.col("_v").isNotNull(), F.struct("_v", "_n")))).alias("_found"))
+    every = found.select(col(key), "_found", F.explode(F.lit(list(values))).alias("value"))
+    return every.select(col(key), "value", F.coalesce(F.try_element_at("_found", F.col("value")), F.lit(0)).alias(name))
 
 
 def crosstab_wide(df: DataFrame, key: str, column: str, values: Sequence | None = None,

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskframe.functions import col, finite, safe_log1p
-from riskframe.operators.aggregate import MAX_VOCABULARY, numeric_columns, string_columns
+from riskframe.operators.aggregate import numeric_columns, string_columns
 from riskframe.operators.quantiles import exact_quantiles
 
 
@@ -264,12 +264,9 @@ class OneHotEncoder:
         return df.select(*out)
 
 
-def fit_one_hot(df: DataFrame, columns: Sequence[str] | None = None,
-                max_values: int = MAX_VOCABULARY) -> OneHotEncoder:
+def fit_one_hot(df: DataFrame, columns: Sequence[str] | None = None) -> OneHotEncoder:
     columns = list(columns) if columns is not None else string_columns(df)
     rows = vocabulary_frame(df, columns).select("column_name", "value").collect()
-    if len(rows) > max_values:
-        raise ValueError(f"one-hot vocabulary has {len(rows)} values, above {max_values}")
     vocab: dict[str, list[str]] = {c: [] for c in columns}
     for r in rows:
         vocab[r["column_name"]].append(r["value"])

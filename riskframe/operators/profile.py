@@ -150,10 +150,18 @@ def histogram(df: DataFrame, variables: dict, bins: int = 10) -> DataFrame:
     pairs = F.array(*[F.struct(F.lit(n).alias("column_name"), variables[n].cast("double").alias("x"),
                                F.lit(ranges[n][0]).alias("lo0"), F.lit(ranges[n][1]).alias("hi0"))
                       for n in ranges])
-    assigned = (df.select(F.inline(pairs)).where(F.col("x").isNotNull())
-                .select("column_name",
-                        F.least(F.floor((F.col("x") - F.col("lo0")) / (F.col("hi0") - F.col("lo0"))
-                                        * F.lit(float(bins))) + 1, F.lit(bins)).cast("int").alias("bin")))
+    # The quotient may round to the wrong side of an edge, so the bin is settled by
+    # comparing with the edges themselves, computed as in the grid below.
+    width = F.col("hi0") - F.col("lo0")
+    near = F.least(F.floor((F.col("x") - F.col("lo0")) / width * F.lit(float(bins))) + 1, F.lit(bins)).cast("int")
+
+    def edge(b):
+        return F.col("lo0") + width * b / F.lit(bins)
+
+    step = (F.when((F.col("near") < bins) & (F.col("x") >= edge(F.col("near"))), 1)
+            .when((F.col("near") > 1) & (F.col("x") < edge(F.col("near") - 1)), -1).otherwise(0))
+    assigned = (df.select(F.inline(pairs)).where(F.col("x").isNotNull()).withColumn("near", near)
+                .select("column_name", (F.col("near") + step).alias("bin")))
     counts = assigned.groupBy("column_name", "bin").agg(F.count(F.lit(1)).alias("n"))
     grid_rows = []
     for n, (lo, hi) in ranges.items():

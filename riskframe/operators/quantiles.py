@@ -44,6 +44,8 @@ def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float
     offsets = totals.select("_pid", *group, F.coalesce(F.sum("_t").over(earlier), F.lit(0)).alias("_off"))
     sizes = totals.groupBy(*group).agg(F.sum("_t").alias("_n"))
     within = Window.partitionBy("_pid", *group).orderBy("v").rowsBetween(Window.unboundedPreceding, -1)
+    if not keys:  # a row per column, and per column and partition
+        offsets, sizes = F.broadcast(offsets), F.broadcast(sizes)
     ranked = (local.join(offsets, ["_pid", *group]).join(sizes, group)
               .select(*group, "v", "_c", "_n",
                       (F.col("_off") + F.coalesce(F.sum("_c").over(within), F.lit(0))).alias("_first")))

@@ -50,7 +50,7 @@ LOG_AMOUNTS = ["AMT_INCOME_TOTAL", "AMT_CREDIT", "AMT_ANNUITY", "AMT_GOODS_PRICE
 SCRIPT_DROPPED = ["DAYS_EMPLOYED", "FLAG_MOBIL", "FLAG_EMP_PHONE", "FLAG_WORK_PHONE",
                   "FLAG_CONT_MOBILE", "FLAG_PHONE", "FLAG_EMAIL", "DAYS_BIRTH", "DAYS_ID_PUBLISH",
                   "DAYS_LAST_PHONE_CHANGE"]
-NOTEBOOK_DROPPED = SCRIPT_DROPPED[:8]
+NOTEBOOK_F_DROPPED = SCRIPT_DROPPED[:8]
 
 # Housing-block columns the notebooks drop before modelling.
 NOTEBOOK_HOUSING_DROPPED = [
@@ -87,8 +87,9 @@ def clean_frame(df: DataFrame, preset: str = "script") -> DataFrame:
     four binaries to 0/1 (other spellings become NULL). ``script`` clears the
     employment (365243) and phone-change (0) sentinels *before* deriving age,
     tenure, id-publish and phone-change years. The notebook presets drop the
-    housing block and zero-fill car age; ``notebook_f`` also flags the
-    employment sentinel (from the raw value) and derives age and tenure only.
+    housing block and zero-fill car age. ``notebook_f`` also flags the
+    employment sentinel (from the raw value), counts it as a tenure of 0 and
+    derives age and tenure only; ``notebook_n`` clears and derives like ``script``.
     """
     if preset not in PRESETS:
         raise ValueError(f"preset must be one of {PRESETS}")
@@ -99,17 +100,19 @@ def clean_frame(df: DataFrame, preset: str = "script") -> DataFrame:
     exprs = {c: recode(c, m).cast("int") for c, m in RECODES.items() if c in df.columns}
     exprs["DAYS_EMPLOYED"] = employed
     extra: dict[str, Column] = {}
-    if preset == "script":
+    if preset != "notebook_f":
         phone = sentinel_to_null("DAYS_LAST_PHONE_CHANGE", 0)
         exprs["DAYS_LAST_PHONE_CHANGE"] = phone
         extra = {"age": days_to_years("DAYS_BIRTH"), "Years_employed": days_to_years(employed),
                  "yr_ID_PUBLISH": days_to_years("DAYS_ID_PUBLISH"),
                  "yr_PHONE_CHANGE": days_to_years(phone)}
     else:
+        tenure = F.when(col("DAYS_EMPLOYED") == DAYS_SENTINEL, F.lit(0)).otherwise(col("DAYS_EMPLOYED"))
+        exprs["DAYS_EMPLOYED"] = tenure
+        extra = {"DAYS_EMPLOYED_Anomaly": flag_value("DAYS_EMPLOYED", DAYS_SENTINEL),
+                 "age": days_to_years("DAYS_BIRTH"), "Years_employed": days_to_years(tenure)}
+    if preset != "script":
         exprs["OWN_CAR_AGE"] = F.coalesce(col("OWN_CAR_AGE"), F.lit(0.0))
-        extra = {"age": days_to_years("DAYS_BIRTH"), "Years_employed": days_to_years(employed)}
-        if preset == "notebook_f":
-            extra = {"DAYS_EMPLOYED_Anomaly": flag_value("DAYS_EMPLOYED", DAYS_SENTINEL), **extra}
     return _replace(df, exprs, extra)
 
 
@@ -125,7 +128,7 @@ def application_features(df: DataFrame, preset: str = "script") -> DataFrame:
     }
     logs = {c: safe_log1p(c) for c in LOG_AMOUNTS}
     out = _replace(df, logs, extra)
-    dropped = SCRIPT_DROPPED if preset == "script" else NOTEBOOK_DROPPED
+    dropped = NOTEBOOK_F_DROPPED if preset == "notebook_f" else SCRIPT_DROPPED
     return out.drop(*[c for c in dropped if c in out.columns])
 
 

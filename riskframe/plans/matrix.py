@@ -12,9 +12,9 @@ matrix (one aggregate) and writes it as a table keyed by ``SK_ID_CURR``.
 
 from __future__ import annotations
 
-import hashlib
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +24,7 @@ from riskframe.operators.relational import attach
 from riskframe.plans import bureau as bureau_jobs
 from riskframe.plans import history
 from riskframe.plans.applications import KEY, LABEL, PRESETS, application_base, stacked_applications
-from riskframe.session import work_path
+from riskframe.session import data_tag, work_path
 from riskframe.sources import read_table, write_table
 
 
@@ -114,8 +114,7 @@ def build_feature_matrix(spark: SparkSession, tables_dir: str, preset: str = "sc
 
 def matrix_path(spark: SparkSession, tables_dir: str, preset: str) -> str:
     """Where a preset's matrix is written for the tables in ``tables_dir``."""
-    tag = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
-    return work_path(spark, "feature_matrix", f"{preset}-{tag}")
+    return work_path(spark, "feature_matrix", f"{preset}-{data_tag(spark, tables_dir)}")
 
 
 def write_feature_matrix(spark: SparkSession, tables_dir: str, preset: str = "script") -> DataFrame:
@@ -152,7 +151,9 @@ def load_or_build_matrix(spark: SparkSession, tables_dir: str, preset: str = "sc
     path = matrix_path(spark, tables_dir, preset)
     try:
         return spark.read.parquet(path)
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return write_feature_matrix(spark, tables_dir, preset)
 
 

@@ -2,8 +2,8 @@
 
 Jobs that write tables, stream checkpoints or models put them under the folder
 named by ``spark.checkpoint.dir``. On a cluster that setting must point at
-shared storage; only a local-mode session without it gets a fresh private
-folder, so that tests and single-machine runs work out of the box.
+shared storage; only a local-mode session without it uses a folder under the
+machine's temporary directory, which later runs find again.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ import tempfile
 
 from pyspark.sql import SparkSession
 
+VERSION = "0.2"
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 DEFAULT_CONF = {
@@ -36,6 +37,7 @@ def _code_tag() -> str:
             if name.endswith(".py"):
                 with open(os.path.join(folder, name), "rb") as fh:
                     digest.update(name.encode() + fh.read())
+    digest.update(VERSION.encode())  # all there is when the package is read from an archive
     return digest.hexdigest()[:12]
 
 
@@ -83,3 +85,16 @@ def work_dir(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A path below the working folder."""
     return "/".join([work_dir(spark), *parts])
+
+
+def data_tag(spark: SparkSession, path: str) -> str:
+    """A hash of the names, sizes and modification times of all files below a path, so
+    that saved work is made anew once its input has changed."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    files = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(root, True)
+    found = []
+    while files.hasNext():
+        f = files.next()
+        found.append(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(found)).encode()).hexdigest()[:12]

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from riskframe.functions import col, late_flag, ratio
 from riskframe.session import work_path
-from riskframe.sources import schema_of, table_path
+from riskframe.sources import nan_to_null, schema_of, table_path
 
 EPOCH = "epoch"
 
@@ -50,6 +50,7 @@ def run_rollup(spark: SparkSession, source: str, schema, key: str, aggs: Sequenc
     """
     stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
               .parquet(source))
+    stream = nan_to_null(stream)
     rolled = stream.where(col(key).isNotNull()).groupBy(key).agg(*aggs).select(key, *finish)
     table = f"{out_dir}/table"
     query = (rolled.writeStream.outputMode("update")
@@ -70,6 +71,7 @@ def stream_source(tables_dir: str, name: str) -> str:
 
 
 def stream_dir(spark: SparkSession, name: str, source: str) -> str:
+    """The folder of a stream's state and table, by the path that it reads."""
     tag = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
     return work_path(spark, "streams", f"{name}-{tag}")
 
