@@ -139,14 +139,6 @@ def fit_means(df: DataFrame, columns: Sequence[str]) -> ColumnValues:
     return ColumnValues({c: row[f"_m{i}"] for i, c in enumerate(columns)})
 
 
-def mean_fill_frame(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Fitted means as a lazy ``(column_name, fill_value)`` table."""
-    one = df.agg(*[F.avg(finite(c)).alias(f"_m{i}") for i, c in enumerate(columns)])
-    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"_m{i}").alias("fill_value"))
-                      for i, c in enumerate(columns)])
-    return one.select(F.inline(pairs))
-
-
 def median_frame(df: DataFrame, columns: Sequence[str], exact: bool = True,
                  accuracy: int = 10000, name: str = "median") -> DataFrame:
     """Per-column medians as a lazy ``(column_name, median)`` table.

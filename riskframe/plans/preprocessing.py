@@ -14,16 +14,17 @@ from riskframe.functions import col
 from riskframe.operators import profile
 from riskframe.operators.aggregate import numeric_columns, string_columns
 from riskframe.operators.clean import (
+    fit_means,
     fit_medians,
     fit_one_hot,
     fit_standard_scaler,
-    mean_fill_frame,
     median_frame,
 )
 from riskframe.operators.relational import exclude_value, stack_train_test
 from riskframe.operators.split import holdout_flag, stratified_flag
 from riskframe.plans.applications import KEY, LABEL
-from riskframe.sources import read_table, schema_of
+from riskframe.session import work_path
+from riskframe.sources import read_table, schema_of, write_table
 
 SCALED_COLUMNS = ["AMT_INCOME_TOTAL", "AMT_CREDIT", "AMT_ANNUITY", "AMT_GOODS_PRICE", "DAYS_BIRTH"]
 SPLIT_SEED = 42
@@ -52,9 +53,12 @@ def _feature_columns(table: str = "application_train") -> list[str]:
 
 def fill_mean_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean of the non-null finite values of each numeric application column over
-    train and test together: the values a mean fill puts in place of NULL."""
+    train and test together. The filled rows of both are written to
+    ``filled/applications_mean`` in the working folder."""
     stack = _stack(spark, tables_dir)
-    return mean_fill_frame(stack, numeric_columns(stack, (KEY, LABEL)))
+    means = fit_means(stack, numeric_columns(stack, (KEY, LABEL)))
+    write_table(means.apply(stack), work_path(spark, "filled", "applications_mean"))
+    return means.to_frame(spark, "fill_value")
 
 
 def _fill_mean_sql() -> str:
@@ -69,9 +73,13 @@ FILL_MEAN_VALUES_SQL = _fill_mean_sql()
 
 def fill_median_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact median of each numeric training column (mean of the two middle values
-    for an even count), learned on training rows only."""
+    for an even count), learned on training rows only. Training and test rows filled
+    with them are written to ``filled/train_median`` and ``filled/test_median``."""
     train = _train(spark, tables_dir)
-    return median_frame(train, numeric_columns(train, (KEY, LABEL)), exact=True)
+    medians = fit_medians(train, numeric_columns(train, (KEY, LABEL)))
+    write_table(medians.apply(train), work_path(spark, "filled", "train_median"))
+    write_table(medians.apply(read_table(spark, tables_dir, "application_test")), work_path(spark, "filled", "test_median"))
+    return medians.to_frame(spark, "median")
 
 
 FILL_MEDIAN_VALUES_SQL = "\nUNION ALL\n".join(
@@ -86,13 +94,6 @@ def fill_median_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     return median_frame(train, numeric_columns(train, (KEY, LABEL)), exact=False, accuracy=100000)
 
 
-def apply_median_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Test applications with NULLs replaced by medians fitted on training rows."""
-    train = _train(spark, tables_dir)
-    medians = fit_medians(train, numeric_columns(train, (KEY, LABEL)))
-    return medians.apply(read_table(spark, tables_dir, "application_test"))
-
-
 # --------------------------------------------------------------------------- scaling
 
 def standard_scale(spark: SparkSession, tables_dir: str) -> DataFrame:
