@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from riskframe.llm.encode import encoder
-from riskframe.llm.shared import corpus_table
+from riskframe.llm.shared import corpus_table, saved
 from riskframe.llm.token_files import read_tokenizer
 from riskframe.llm.words import slices
 
@@ -130,7 +130,7 @@ def pack_texts(docs: DataFrame, capacity: int = SEQUENCE_TOKENS, tokenizer_path:
     """Count the tokens of ``documents`` rows and pack them; equal texts are one duplicate
     cluster."""
     texts = docs.select("doc_id", "source", F.when(F.col("text").isNotNull(), F.xxhash64("text")).alias("cluster"), "text")
-    return pack_documents(count_tokens(texts, tokenizer_path=tokenizer_path), capacity)
+    return pack_documents(saved(count_tokens(texts, tokenizer_path=tokenizer_path), "token-counts"), capacity)
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
