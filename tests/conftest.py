@@ -22,6 +22,11 @@ def sf_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def smallest_dir():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+
+
 @pytest.fixture(scope="session")
 def odd_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "odd")
