@@ -2,13 +2,16 @@
 
 Rows are read with Structured Streaming from Parquet files (one file per
 micro-batch, oldest first), aggregated per key in Spark's fault-tolerant state
-store, and written with ``foreachBatch`` into an *updatable table*: each
-micro-batch appends the new values of the keys it changed under
-``epoch=<batch id>``, and the current table is the latest epoch's row of each
-key. Because the sink write for a batch id replaces that batch's folder and
-offsets plus state are checkpointed, a restart after a stop replays nothing
-twice and loses nothing. No watermark is set: late rows are accepted at any
-time (all statistics are running sums, counts and maxima).
+store, and written with ``foreachBatch``: each micro-batch logs the new values of
+the keys it changed under ``epoch=<batch id>``. When all files there are have been
+read, the latest values become the stored table, one row per key. Because the sink
+write for a batch id replaces that batch's folder and offsets plus state are
+checkpointed, a restart after a stop replays nothing twice and loses nothing. No
+watermark is set: late rows are accepted at any time (all statistics are running
+sums, counts and maxima).
+
+A file that was read and has changed since cannot be taken out of running sums, so
+the next run then starts with new state.
 """
 
 from __future__ import annotations
@@ -16,25 +19,49 @@ from __future__ import annotations
 import hashlib
 from typing import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.functions import col, late_flag, ratio
 from riskframe.session import work_path
-from riskframe.sources import nan_to_null, schema_of, table_path
+from riskframe.sources import nan_to_null, schema_of, table_path, write_table
 
 EPOCH = "epoch"
 
 
-def _upsert_writer(table: str):
+def _change_writer(log: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table}/{EPOCH}={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{log}/{EPOCH}={batch_id}")
     return write
 
 
-def current_table(spark: SparkSession, table: str, key: str) -> DataFrame:
+def fitting_state(spark: SparkSession, source: str, out_dir: str) -> str:
+    """The folder below ``out_dir`` whose state was built from files as they are now.
+
+    Each state folder lists the files it has read with their sizes and times. New files
+    join the list; once a listed file has changed, a new folder is begun."""
+    now = (spark.read.format("binaryFile").load(source)
+           .select("path", F.struct("length", "modificationTime").alias("version")))
+    number = 0
+    while True:
+        state = f"{out_dir}/state-{number}"
+        try:
+            seen = spark.read.parquet(f"{state}/files")
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            now.write.parquet(f"{state}/files")
+            return state
+        if seen.alias("s").join(now.alias("n"), "path").where("s.version <> n.version").isEmpty():
+            now.join(seen, "path", "left_anti").write.mode("append").parquet(f"{state}/files")
+            return state
+        number += 1
+
+
+def latest_rows(spark: SparkSession, changes: str, key: str) -> DataFrame:
     """The latest row of every key across the epochs written so far."""
-    log = spark.read.parquet(table)
+    log = spark.read.parquet(changes)
     values = [c for c in log.columns if c not in (key, EPOCH)]
     latest = log.groupBy(key).agg(F.max_by(F.struct(*[col(c) for c in values]), F.col(EPOCH)).alias("_v"))
     return latest.select(key, *[F.col("_v")[c].alias(c) for c in values])
@@ -43,23 +70,24 @@ def current_table(spark: SparkSession, table: str, key: str) -> DataFrame:
 def run_rollup(spark: SparkSession, source: str, schema, key: str, aggs: Sequence[Column],
                finish: Sequence[Column], out_dir: str, files_per_batch: int = 1) -> DataFrame:
     """Stream ``source`` to completion (all files available now) into the keyed table
-    under ``out_dir`` and return the current table.
+    under ``out_dir`` and return that table.
 
     ``aggs`` are running aggregates per key; ``finish`` are the output columns
     computed from them. Calling again resumes from the checkpoint.
     """
+    state = fitting_state(spark, source, out_dir)
     stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
               .parquet(source))
     stream = nan_to_null(stream)
     rolled = stream.where(col(key).isNotNull()).groupBy(key).agg(*aggs).select(key, *finish)
-    table = f"{out_dir}/table"
     query = (rolled.writeStream.outputMode("update")
-             .option("checkpointLocation", f"{out_dir}/checkpoint")
-             .foreachBatch(_upsert_writer(table))
+             .option("checkpointLocation", f"{state}/checkpoint")
+             .foreachBatch(_change_writer(f"{state}/changes"))
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
-    return current_table(spark, table, key)
+    write_table(latest_rows(spark, f"{state}/changes", key), f"{out_dir}/table")
+    return spark.read.parquet(f"{out_dir}/table")
 
 
 def stream_source(tables_dir: str, name: str) -> str:

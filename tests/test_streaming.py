@@ -36,6 +36,13 @@ def test_restart_between_files_neither_loses_nor_double_counts(spark, odd_dir):
         pq.write_table(chunk, os.path.join(src, f"part-{i}.parquet"))
     final = r.instalment_totals(spark, src, out)
     assert_matches_sql(final, r.INSTALLMENT_ROLLUP_STREAM_SQL, odd_dir, ["SK_ID_CURR"], rel=1e-8, abs_=1e-6)
+    stored = spark.read.parquet(f"{out}/table")
+    assert stored.count() == stored.select("SK_ID_CURR").distinct().count()
+    # A file that was already read is replaced: the old rows no longer count.
+    pq.write_table(chunks[0].slice(0, 5), os.path.join(src, "part-0.parquet"))
+    replaced = r.instalment_totals(spark, src, out).agg({"n_rows": "sum"}).collect()[0][0]
+    kept = [chunks[0].slice(0, 5), *chunks[1:]]
+    assert replaced == sum(c.num_rows - c["SK_ID_CURR"].null_count for c in kept)
 
 
 def test_load_raw_tables_counts_and_quarantine(spark, odd_dir):
