@@ -10,50 +10,41 @@ from pyspark.sql import functions as F
 
 from riskframe.functions import col
 from riskframe.session import work_path
-from riskframe.sources import KEYS, TABLE_NAMES, read_declared
-
-QUARANTINE = "quarantine"
+from riskframe.sources import KEYS, TABLE_NAMES, read_declared, table_path, write_table
 
 
 def ingest_dir(spark: SparkSession, tables_dir: str) -> str:
+    """The folder of the typed tables made from ``tables_dir``; every other job takes it
+    as its tables folder."""
     tag = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
     return work_path(spark, "ingest", tag)
 
 
-def ingest_table(spark: SparkSession, tables_dir: str, name: str, out_dir: str, fmt: str = "parquet") -> str:
-    """Read one table with its declared schema and write it in one pass, split by
-    whether any identifying key is NULL: ``<table>/quarantine=false`` holds the
-    typed rows later jobs read, ``quarantine=true`` the rejected ones. A rerun
-    replaces the earlier output."""
+def ingest_table(spark: SparkSession, tables_dir: str, name: str, out_dir: str, fmt: str = "parquet") -> DataFrame:
+    """Write one table with its declared schema to ``out_dir``, and the rows in which an
+    identifying key is NULL to ``out_dir/quarantine``. A rerun replaces both. Returns
+    the numbers of rows read, kept and rejected."""
     df = read_declared(spark, tables_dir, name, fmt)
-    missing = reduce(lambda a, b: a | b, [col(k).isNull() for k in KEYS[name]])
-    path = f"{out_dir}/{name}"
-    (df.withColumn(QUARANTINE, missing).write.mode("overwrite").partitionBy(QUARANTINE).parquet(path))
-    return path
-
-
-def kept_rows(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(f"{path}/{QUARANTINE}=false")
-
-
-def load_raw_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ingest the eight tables (declared schemas, NaN and null tokens as NULL, keyless
-    rows quarantined) and report rows read, kept and rejected per table.
-
-    Missing columns or types that cannot be cast fail the job before anything
-    is written. Counts come from the written tables (Parquet metadata).
+    keyless = reduce(lambda a, b: a | b, [col(k).isNull() for k in KEYS[name]])
+    kept, rejected = table_path(out_dir, name), table_path(f"{out_dir}/quarantine", name)
+    write_table(df.where(~keyless), kept)
+    write_table(df.where(keyless), rejected)
+    written = spark.read.parquet(kept).select(F.lit(True).alias("kept")).union(
+        spark.read.parquet(rejected).select(F.lit(False)))
+    return written.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("rows_read"),
+                       F.count_if("kept").alias("rows_kept"), F.count_if(~F.col("kept")).alias("rows_rejected"))
+
+
+def load_raw_tables(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
+    """Ingest the eight tables from Parquet or CSV (declared schemas, NaN and null tokens
+    as NULL, keyless rows quarantined) into :func:`ingest_dir` and report rows read,
+    kept and rejected per table.
+
+    Missing columns or types that cannot be cast fail the job before the table is written.
     """
     out_dir = ingest_dir(spark, tables_dir)
-    frames = []
-    for name in TABLE_NAMES:
-        path = ingest_table(spark, tables_dir, name, out_dir)
-        written = spark.read.parquet(path)
-        frames.append(written.agg(
-            F.lit(name).alias("table_name"),
-            F.count(F.lit(1)).alias("rows_read"),
-            F.count_if(~F.col(QUARANTINE)).alias("rows_kept"),
-            F.count_if(F.col(QUARANTINE)).alias("rows_rejected")))
-    return reduce(lambda a, b: a.unionByName(b), frames)
+    return reduce(lambda a, b: a.unionByName(b),
+                  [ingest_table(spark, tables_dir, name, out_dir, fmt) for name in TABLE_NAMES])
 
 
 def _load_raw_tables_sql() -> str:

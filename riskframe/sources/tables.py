@@ -164,20 +164,40 @@ def check_schema(actual: T.StructType, declared: T.StructType, name: str) -> Non
         raise ValueError(f"{name}: columns with types that cannot be cast {bad}")
 
 
+def _value_of(name: str, data_type: T.DataType) -> Column:
+    """A text column as values of a type: null tokens are NULL, and text that is no such
+    value fails the job. Whole numbers may carry a zero fraction (``3.0``)."""
+    text = F.col(f"`{name}`")
+    if isinstance(data_type, T.StringType):
+        return F.when(~text.isin(*NULL_TOKENS), text).alias(name)
+    text = F.when(~text.isin(*NULL_TOKENS, "NaN"), text)
+    whole = isinstance(data_type, (T.IntegerType, T.LongType))
+    value = (F.regexp_replace(text, r"\.0+$", "") if whole else text).try_cast(data_type)
+    message = F.concat(F.lit(f"{name} is no {data_type.simpleString()}: "), text)
+    return F.when(text.isNotNull() & value.isNull(), F.raise_error(message).cast(data_type)).otherwise(value).alias(name)
+
+
+def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read delimited files with a header row as the columns of ``schema``, found by name."""
+    raw = spark.read.option("header", True).option("escape", '"').option("mode", "FAILFAST").csv(path)
+    missing = [f.name for f in schema.fields if f.name not in raw.columns]
+    if missing:
+        raise ValueError(f"{path}: missing columns {missing}")
+    return raw.select(*[_value_of(f.name, f.dataType) for f in schema.fields])
+
+
 def read_declared(spark: SparkSession, tables_dir: str, name: str,
                   fmt: str = "parquet") -> DataFrame:
     """Read a table with its declared schema.
 
     Parquet input is checked against the declaration and cast to it; CSV input
-    is parsed with the declared schema (header row, no inference). Missing
-    columns or incompatible types raise. NaN and the text null tokens become
-    NULL.
+    is read as text and converted. Missing columns, incompatible types and CSV text
+    that is no value of its type raise. NaN and the text null tokens become NULL.
     """
     declared = schema_of(name)
     path = table_path(tables_dir, name, fmt)
     if fmt == "csv":
-        raw = (spark.read.option("header", True).option("mode", "FAILFAST")
-               .option("nanValue", "NaN").schema(declared).csv(path))
+        raw = read_csv(spark, path, declared)
     else:
         raw = spark.read.parquet(path)
         check_schema(raw.schema, declared, name)
@@ -195,18 +215,6 @@ def read_declared(spark: SparkSession, tables_dir: str, name: str,
     return raw.select(*cols)
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
-    """Read a delimited file with a header row; declared schema when given, else inferred."""
-    reader = spark.read.option("header", True)
-    for token in ("NA",):
-        reader = reader.option("nullValue", token)
-    if schema is not None:
-        reader = reader.schema(schema)
-    else:
-        reader = reader.option("inferSchema", True)
-    return nan_to_null(reader.csv(path))
-
-
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a feature table as CSV with a header row and no index column."""
     df.write.mode("overwrite").option("header", True).csv(path)
