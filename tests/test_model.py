@@ -91,6 +91,20 @@ def test_smote_rows_are_on_neighbour_segments(spark):
         assert found
 
 
+def test_neighbours_of_copies_and_outliers(spark):
+    from riskframe.operators.smote import nearest_neighbours
+    rng = np.random.default_rng(5)
+    x = np.vstack([rng.normal(size=(300, 2)), [[0.5, 0.5]] * 9, [[2.0, 2.0]] * 3, [[1e5, -1e5]]])
+    rows = spark.createDataFrame([(i, float(a), float(b)) for i, (a, b) in enumerate(x)], "rid long, x0 double, x1 double")
+    got = {(r["x0"], r["x1"]): np.array(r["nbrs"]) for r in nearest_neighbours(rows, 2, 5).collect()}
+    assert len(got) == 303
+    dist = np.sqrt(((x[:, None] - x[None]) ** 2).sum(-1))
+    np.fill_diagonal(dist, np.inf)
+    for i, (a, b) in enumerate(x.tolist()):
+        found = np.sqrt(((got[a, b] - x[i]) ** 2).sum(-1))
+        assert np.allclose(found, np.sort(dist[i])[:5])
+
+
 def test_library_settings_map_or_refuse():
     from riskframe.operators.model import BoostParams, boost_params_from
     p = boost_params_from({"learning_rate": 0.05, "n_estimators": 300, "max_depth": 5,
