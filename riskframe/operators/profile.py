@@ -21,6 +21,8 @@ from riskframe.functions import col, finite
 from riskframe.operators.aggregate import numeric_columns, stat_expr, string_columns
 from riskframe.operators.clean import null_shares, vocabulary_frame
 from riskframe.operators.quantiles import exact_quantiles
+from riskframe.operators.relational import running_totals
+from riskframe.session import work_dir
 
 
 def column_kinds(df: DataFrame, table_name: str) -> list[tuple]:
@@ -285,6 +287,59 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str] | None = None) -> D
                          _clamp_unit(r).alias("r"))
 
 
+def drift(train: DataFrame, test: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """How far two tables differ in each column: ``(column_name, train_null_share,
+    test_null_share, distance)``, the distance running from 0 (same distribution of non-null
+    values) to 1 (no value in common).
+
+    For numbers it is the Kolmogorov-Smirnov statistic, the largest gap between the two
+    cumulative shares; for text the total variation, half the sum of the gaps between the
+    shares of each value. It is NULL when a table has no value in the column.
+
+    Values are counted before they are sorted, so frequent ones cost no more than rare ones.
+    """
+    work_dir(train.sparkSession)
+    nulls = [null_shares(df, columns).select("column_name", F.col("null_share").alias(f"{side}_null_share"),
+                                             (F.col("n_rows") - F.col("n_missing")).alias(f"n_{side}"))
+             for df, side in ((train, "train"), (test, "test"))]
+    sizes = nulls[0].join(nulls[1], "column_name").checkpoint()
+    both = train.select(*[col(c) for c in columns], F.lit(1).alias("_train")).unionByName(
+        test.select(*[col(c) for c in columns], F.lit(0).alias("_train")))
+    texts = string_columns(both)
+
+    def counts(names: Sequence[str], kind: str) -> DataFrame:
+        pairs = [F.struct(F.lit(c).alias("column_name"), col(c).cast(kind).alias("value")) for c in names]
+        pairs = F.array(*pairs).cast(f"array<struct<column_name: string, value: {kind}>>")
+        return (both.select("_train", F.inline(pairs)).where("value is not null").groupBy("column_name", "value")
+                .agg(F.sum("_train").alias("train"), F.sum(1 - F.col("_train")).alias("test")))
+
+    def gap(a, b):
+        return F.abs(F.try_divide(a, F.col("n_train")) - F.try_divide(b, F.col("n_test")))
+
+    numbers = running_totals(counts([c for c in columns if c not in texts], "double"), "column_name", "value",
+                             ["train", "test"]).join(F.broadcast(sizes), "column_name").groupBy("column_name").agg(
+        F.max(gap(F.col("train_before") + F.col("train"), F.col("test_before") + F.col("test"))).alias("distance"))
+    words = counts(texts, "string").join(F.broadcast(sizes), "column_name").groupBy("column_name").agg(
+        (F.sum(gap(F.col("train"), F.col("test"))) / 2).alias("distance"))
+    return sizes.join(numbers.union(words), "column_name", "left").select(
+        "column_name", "train_null_share", "test_null_share", "distance")
+
+
+def column_contents(df: DataFrame, table_name: str) -> DataFrame:
+    """``(table_name, column_name, n_rows, n_missing, n_distinct)`` of every column, from one
+    scan that counts the rows of each value."""
+    values = [(col(f.name) + F.lit(0.0) if isinstance(f.dataType, T.DoubleType) else col(f.name)).cast("string")
+              for f in df.schema.fields]  # adding 0.0 makes -0.0 and 0.0 one value
+    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), v.alias("value")) for c, v in zip(df.columns, values)])
+    counts = df.select(F.inline(pairs)).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    found = counts.groupBy("column_name").agg(
+        F.sum("n").alias("n_rows"), F.sum(F.when(F.col("value").isNull(), F.col("n"))).alias("n_missing"),
+        F.count("value").alias("n_distinct"))
+    names = df.sparkSession.createDataFrame([(c,) for c in df.columns], "column_name string")
+    return names.join(found, "column_name", "left").fillna(0).select(
+        F.lit(table_name).alias("table_name"), "column_name", "n_rows", "n_missing", "n_distinct")
+
+
 def table_shape(df: DataFrame, table_name: str) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("n_rows")).select(
         F.lit(table_name).alias("table_name"), "n_rows", F.lit(len(df.columns)).cast("int").alias("n_columns"))

@@ -94,6 +94,25 @@ def number_rows(df: DataFrame, order: Sequence[Column], name: str = "row_no") ->
                       (F.col("_off") + pos + F.lit(1)).cast("long").alias(name))
 
 
+def running_totals(df: DataFrame, group: str, order: str, amounts: Sequence[str]) -> DataFrame:
+    """``df`` with ``<amount>_before`` for each amount: its sum over the rows of the same
+    group with a smaller ``order``, of which each group holds every value once.
+
+    As in :func:`number_rows`, rows are range-partitioned and each partition's sums become
+    offsets (one row per partition and group in it), so a large group is never in one task.
+    """
+    work_dir(df.sparkSession)
+    local = df.orderBy(group, order).withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
+    earlier = Window.partitionBy(group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy("_pid", group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    totals = local.groupBy("_pid", group).agg(*[F.sum(a).alias(a) for a in amounts])
+    offsets = totals.select("_pid", group, *[F.coalesce(F.sum(a).over(earlier), F.lit(0)).alias(f"_off_{a}")
+                                             for a in amounts])
+    return local.join(F.broadcast(offsets), ["_pid", group]).select(
+        *df.columns, *[(F.col(f"_off_{a}") + F.coalesce(F.sum(a).over(within), F.lit(0))).alias(f"{a}_before")
+                       for a in amounts])
+
+
 def sort_rows(df: DataFrame, cols: Sequence[str], ascending: bool | Sequence[bool] = True) -> DataFrame:
     """Rows sorted by ``cols``; NULLs go last in either direction."""
     flags = [ascending] * len(cols) if isinstance(ascending, bool) else list(ascending)

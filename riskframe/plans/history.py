@@ -25,7 +25,7 @@ from riskframe.operators.aggregate import (
     to_long,
 )
 from riskframe.operators.clean import fit_sparse_pruner
-from riskframe.operators.relational import number_rows
+from riskframe.operators.relational import attach, number_rows
 from riskframe.sources import read_table, schema_of
 
 KEY = "SK_ID_CURR"
@@ -224,6 +224,47 @@ FROM installments_payments
 """
 
 
+def loan_history(prev: DataFrame, card: DataFrame, pos: DataFrame, inst: DataFrame) -> DataFrame:
+    """Each earlier loan with its months on record, worst delay and payments.
+
+    Monthly balances of both kinds count together. Loans without balance rows have NULL
+    months and delay, loans without payment rows NULL payment columns. Repeated payment
+    rows count each time; an amount that is NULL adds nothing."""
+    months = card.select(PREV_KEY, "MONTHS_BALANCE", "SK_DPD").unionByName(pos.select(PREV_KEY, "MONTHS_BALANCE", "SK_DPD"))
+    balances = months.where(col(PREV_KEY).isNotNull()).groupBy(PREV_KEY).agg(
+        count_distinct_by("MONTHS_BALANCE", "months_reported"), F.max("SK_DPD").alias("worst_dpd"))
+    payments = inst.where(col(PREV_KEY).isNotNull()).groupBy(PREV_KEY).agg(
+        F.count(F.lit(1)).alias("n_payments"),
+        F.count_if(col("DAYS_ENTRY_PAYMENT") > col("DAYS_INSTALMENT")).alias("n_late"),
+        F.coalesce(F.sum("AMT_INSTALMENT"), F.lit(0.0)).alias("amt_due"),
+        F.coalesce(F.sum("AMT_PAYMENT"), F.lit(0.0)).alias("amt_paid"))
+    loans = attach(attach(prev.select(PREV_KEY, KEY, "NAME_CONTRACT_STATUS"), balances, PREV_KEY), payments, PREV_KEY)
+    return loans.withColumn("PAYMENT_Ratio", payment_ratio("amt_paid", "amt_due"))
+
+
+def earlier_loan_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every earlier application with the course of its loan: months on record, worst delay,
+    late payments, amounts due and paid."""
+    return loan_history(*[read_table(spark, tables_dir, t) for t in (
+        "previous_application", "credit_card_balance", "pos_cash_balance", "installments_payments")])
+
+
+EARLIER_LOAN_HISTORY_SQL = """
+WITH months AS (
+    SELECT SK_ID_PREV, MONTHS_BALANCE, SK_DPD FROM credit_card_balance
+    UNION ALL SELECT SK_ID_PREV, MONTHS_BALANCE, SK_DPD FROM pos_cash_balance),
+balances AS (SELECT SK_ID_PREV, COUNT(DISTINCT MONTHS_BALANCE) AS months_reported, MAX(SK_DPD) AS worst_dpd
+             FROM months GROUP BY SK_ID_PREV),
+payments AS (SELECT SK_ID_PREV, COUNT(*) AS n_payments,
+                    COUNT(*) FILTER (WHERE DAYS_ENTRY_PAYMENT > DAYS_INSTALMENT) AS n_late,
+                    SUM(COALESCE(AMT_INSTALMENT, 0)) AS amt_due, SUM(COALESCE(AMT_PAYMENT, 0)) AS amt_paid
+             FROM installments_payments GROUP BY SK_ID_PREV)
+SELECT p.SK_ID_PREV, p.SK_ID_CURR, p.NAME_CONTRACT_STATUS, months_reported, worst_dpd, n_payments, n_late,
+       amt_due, amt_paid, amt_paid / NULLIF(amt_due, 0) AS PAYMENT_Ratio
+FROM previous_application p LEFT JOIN balances USING (SK_ID_PREV) LEFT JOIN payments USING (SK_ID_PREV)
+"""
+
+
 def card_history_of(spark: SparkSession, tables_dir: str, applicant: int = 100003) -> DataFrame:
     """One applicant's monthly card balances in month order with a 1-based row number."""
     card = read_table(spark, tables_dir, "credit_card_balance").where(col(KEY) == F.lit(applicant))

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.functions import col
+from riskframe.operators.profile import column_contents
 from riskframe.session import work_path
-from riskframe.sources import KEYS, TABLE_NAMES, read_declared, table_path, write_table
+from riskframe.sources import KEYS, TABLE_NAMES, read_declared, read_table, table_path, write_table
 
 
 def ingest_dir(spark: SparkSession, tables_dir: str) -> str:
@@ -47,6 +48,21 @@ def load_raw_tables(spark: SparkSession, tables_dir: str, fmt: str = "parquet")
                   [ingest_table(spark, tables_dir, name, out_dir, fmt) for name in TABLE_NAMES])
 
 
+def import_csv_files(spark: SparkSession, csv_dir: str) -> DataFrame:
+    """Write the eight CSV tables of a folder as typed tables into :func:`ingest_dir`, all rows
+    kept, and report rows, missing and distinct values per column.
+
+    Missing columns and text that is no value of its column's type fail the job. A rerun
+    replaces the tables. Text may hold line breaks, so a CSV file is read by one task: large
+    tables should come as folders of many files.
+    """
+    out_dir = ingest_dir(spark, csv_dir)
+    for name in TABLE_NAMES:
+        write_table(read_declared(spark, csv_dir, name, "csv"), table_path(out_dir, name))
+    return reduce(lambda a, b: a.unionByName(b),
+                  [column_contents(read_table(spark, out_dir, name), name) for name in TABLE_NAMES])
+
+
 def _load_raw_tables_sql() -> str:
     parts = []
     for name in TABLE_NAMES:

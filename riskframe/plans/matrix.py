@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.functions import col
-from riskframe.operators.clean import fit_sparse_pruner, fit_sparse_pruners
+from riskframe.operators.clean import SparsePruner, fit_sparse_pruner, fit_sparse_pruners
 from riskframe.operators.relational import attach
 from riskframe.plans import bureau as bureau_jobs
 from riskframe.plans import history
@@ -193,12 +193,13 @@ def attach_row_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     def rt(name: str) -> DataFrame:
         return read_table(spark, tables_dir, name)
 
+    every_column = SparsePruner(1.0)  # only keys are read here, so no null shares are needed
     blocks = [
         ("bureau_summary_features", bureau_jobs.bureau_summary(rt("bureau"), rt("bureau_balance"))),
         ("previous_application_summary", history.previous_summary(rt("previous_application"))),
-        ("credit_card_rollup_long", history.card_rollup(rt("credit_card_balance"))),
-        ("pos_cash_features", history.pos_rollup(rt("pos_cash_balance"))),
-        ("installment_features", history.instalment_rollup(rt("installments_payments"))),
+        ("credit_card_rollup_long", history.card_rollup(rt("credit_card_balance"), every_column)),
+        ("pos_cash_features", history.pos_rollup(rt("pos_cash_balance"), every_column)),
+        ("installment_features", history.instalment_rollup(rt("installments_payments"), every_column)),
     ]
     base_rows = base.count()
     rows = []

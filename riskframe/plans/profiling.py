@@ -388,6 +388,39 @@ WHERE rank <= 10
 CORRELATION_EXTREMES_SQL = _correlation_extremes_sql()
 
 
+def train_test_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the applicants to be scored differ from the training applicants, per column:
+    null shares on both sides and the distance between the distributions."""
+    train, test = (read_table(spark, tables_dir, t) for t in ("application_train", "application_test"))
+    return profile.drift(train, test, [c for c in train.columns if c in test.columns and c != KEY])
+
+
+def _train_test_drift_sql() -> str:
+    parts = []
+    for f in schema_of("application_test").fields:
+        if f.name == KEY:
+            continue
+        text = isinstance(f.dataType, T.StringType)
+        value = f.name if text else f"CASE WHEN isnan(CAST({f.name} AS DOUBLE)) THEN NULL ELSE CAST({f.name} AS DOUBLE) END"
+        gap = "a / sum(a) OVER () - b / sum(b) OVER ()" if text else (
+            "sum(a) OVER (ORDER BY x) / sum(a) OVER () - sum(b) OVER (ORDER BY x) / sum(b) OVER ()")
+        parts.append(f"""
+SELECT '{f.name}' AS column_name,
+       (SELECT avg(CASE WHEN ({value}) IS NULL THEN 1.0 ELSE 0.0 END) FROM application_train) AS train_null_share,
+       (SELECT avg(CASE WHEN ({value}) IS NULL THEN 1.0 ELSE 0.0 END) FROM application_test) AS test_null_share,
+       (SELECT {'sum(abs(gap)) / 2' if text else 'max(abs(gap))'} FROM (
+            SELECT {gap} AS gap FROM (
+                SELECT x, CAST(count(*) FILTER (WHERE side = 'train') AS DOUBLE) AS a,
+                       CAST(count(*) FILTER (WHERE side = 'test') AS DOUBLE) AS b
+                FROM (SELECT {value} AS x, 'train' AS side FROM application_train
+                      UNION ALL SELECT {value}, 'test' FROM application_test)
+                WHERE x IS NOT NULL GROUP BY x))) AS distance""")
+    return "\nUNION ALL\n".join(parts)
+
+
+TRAIN_TEST_DRIFT_SQL = _train_test_drift_sql()
+
+
 def numeric_training_columns(spark: SparkSession, tables_dir: str) -> list[str]:
     return numeric_columns(_train(spark, tables_dir), (KEY, LABEL))
 

@@ -2,6 +2,7 @@
 
 from riskframe.sources.tables import (
     KEYS,
+    NULL_TOKENS,
     SCHEMAS_DDL,
     TABLE_NAMES,
     nan_to_null,
@@ -16,6 +17,6 @@ from riskframe.sources.tables import (
 )
 
 __all__ = [
-    "KEYS", "SCHEMAS_DDL", "TABLE_NAMES", "nan_to_null", "read_csv", "read_declared",
+    "KEYS", "NULL_TOKENS", "SCHEMAS_DDL", "TABLE_NAMES", "nan_to_null", "read_csv", "read_declared",
     "read_table", "read_tables", "schema_of", "table_path", "write_csv", "write_table",
 ]

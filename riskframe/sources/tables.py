@@ -179,7 +179,7 @@ def _value_of(name: str, data_type: T.DataType) -> Column:
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read delimited files with a header row as the columns of ``schema``, found by name."""
-    raw = spark.read.option("header", True).option("escape", '"').option("mode", "FAILFAST").csv(path)
+    raw = spark.read.option("header", True).option("escape", '"').option("multiLine", True).option("mode", "FAILFAST").csv(path)
     missing = [f.name for f in schema.fields if f.name not in raw.columns]
     if missing:
         raise ValueError(f"{path}: missing columns {missing}")

@@ -2,49 +2,43 @@
 
 from __future__ import annotations
 
+import glob
 import math
 import os
+from decimal import Decimal
 
 import duckdb
 import pandas as pd
 
-TABLES = ("application_train", "application_test", "bureau", "bureau_balance",
-          "previous_application", "credit_card_balance", "pos_cash_balance",
-          "installments_payments")
-
-
 def data_dir(scale: str = "sf0.01") -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
-def duckdb_frame(tables_dir: str, sql: str) -> pd.DataFrame:
+def _connect(tables_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for name in TABLES:
-        path = os.path.join(tables_dir, f"{name}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).df()
+    for path in sorted(glob.glob(os.path.join(tables_dir, "*.parquet"))):
+        name = os.path.basename(path).removesuffix(".parquet")
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    return con
+
+
+def duckdb_frame(tables_dir: str, sql: str) -> pd.DataFrame:
+    return _connect(tables_dir).execute(sql).df()
 
 
 def _norm(v):
-    if v is None or v is pd.NA or v is pd.NaT:
-        return None
-    if isinstance(v, float) and math.isnan(v):
-        return None
-    if hasattr(v, "item"):
-        v = v.item()
-    if isinstance(v, float) and math.isnan(v):
+    """A pandas cell as a plain value; pandas cannot tell NaN from a missing value."""
+    if v is None or v is pd.NA or v is pd.NaT or (isinstance(v, float) and math.isnan(v)):
         return None
-    return v
+    return v.item() if hasattr(v, "item") else v
 
 
-def _rows(pdf: pd.DataFrame, columns: list[str]) -> list[tuple]:
-    pdf = pdf[columns].astype(object)
-    return [tuple(_norm(v) for v in row) for row in pdf.itertuples(index=False, name=None)]
+def _rows(pdf: pd.DataFrame) -> list[tuple]:
+    return [tuple(_norm(v) for v in row) for row in pdf.astype(object).itertuples(index=False, name=None)]
 
 
 def _sort_key(row):
-    return tuple((v is None, str(type(v)), v if v is not None else 0) for v in row)
+    return tuple((v is None, v != v, str(type(v)), v if v is not None and v == v else 0) for v in row)
 
 
 def _close(a, b, rel: float, abs_: float) -> bool:
@@ -52,30 +46,37 @@ def _close(a, b, rel: float, abs_: float) -> bool:
         return a is None and b is None
     if isinstance(a, bool) or isinstance(b, bool):
         return bool(a) == bool(b)
-    if isinstance(a, (int, float)) and isinstance(b, (int, float)):
+    if isinstance(a, (int, float, Decimal)) and isinstance(b, (int, float, Decimal)):
+        if math.isnan(a) or math.isnan(b):
+            return math.isnan(a) and math.isnan(b)
         return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=abs_)
     return a == b
 
 
 def assert_matches_sql(df, sql: str, tables_dir: str, key: list[str] | None = None,
                        rel: float = 1e-9, abs_: float = 1e-9) -> None:
-    """Assert the Spark DataFrame equals the SQL result as a multiset of rows."""
-    assert_frames_match(df.toPandas(), duckdb_frame(tables_dir, sql), key, rel, abs_)
+    """Assert the Spark DataFrame equals the SQL result as a multiset of rows. NaN and NULL differ."""
+    want = _connect(tables_dir).execute(sql)
+    names = [d[0] for d in want.description]
+    _assert_rows_match(df.columns, [tuple(r) for r in df.collect()], names, want.fetchall(), key, rel, abs_)
 
 
 def assert_frames_match(got: pd.DataFrame, want: pd.DataFrame, key: list[str] | None = None,
                         rel: float = 1e-9, abs_: float = 1e-9) -> None:
     """Assert two pandas frames hold the same multiset of rows (NaN and None alike)."""
-    assert list(got.columns) == list(want.columns) or sorted(got.columns) == sorted(want.columns), (
-        f"columns differ: {list(got.columns)} vs {list(want.columns)}")
-    columns = list(got.columns)
-    assert len(got) == len(want), f"row counts differ: spark {len(got)} vs sql {len(want)}"
+    _assert_rows_match(list(got.columns), _rows(got), list(want.columns), _rows(want), key, rel, abs_)
+
+
+def _assert_rows_match(columns, g_rows, w_columns, w_rows, key, rel, abs_) -> None:
+    assert sorted(columns) == sorted(w_columns), f"columns differ: {columns} vs {w_columns}"
+    assert len(g_rows) == len(w_rows), f"row counts differ: spark {len(g_rows)} vs sql {len(w_rows)}"
+    places = [w_columns.index(c) for c in columns]
+    w_rows = [tuple(r[i] for i in places) for r in w_rows]
     order = [columns.index(k) for k in key] if key else list(range(len(columns)))
 
     def arrange(rows):
         return sorted(rows, key=lambda r: _sort_key([r[i] for i in order] + list(r)))
 
-    g_rows, w_rows = arrange(_rows(got, columns)), arrange(_rows(want, columns))
-    for g, w in zip(g_rows, w_rows):
+    for g, w in zip(arrange(g_rows), arrange(w_rows)):
         for name, a, b in zip(columns, g, w):
             assert _close(a, b, rel, abs_), f"{name}: spark {a!r} vs sql {b!r} in row {g} / {w}"

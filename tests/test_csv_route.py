@@ -4,7 +4,7 @@ import duckdb
 import pytest
 
 from riskframe.plans import ingest, matrix
-from riskframe.sources import TABLE_NAMES, read_csv, schema_of
+from riskframe.sources import TABLE_NAMES, read_csv, read_table, schema_of
 
 
 def test_features_from_csv_equal_those_from_parquet(spark, smallest_dir, tmp_path):
@@ -29,6 +29,17 @@ def test_null_tokens_and_quotes(spark, tmp_path):
         (1, -1, "C"), (9007199254740993, None, None), (None, None, 'a "b", c')]
 
 
+def test_import_keeps_text_and_reports_columns(spark, odd_dir, tmp_path):
+    for name in TABLE_NAMES:
+        duckdb.sql(f"COPY (FROM '{odd_dir}/{name}.parquet') TO '{tmp_path}/{name}.csv' (HEADER)")
+    # Made-up rows with line breaks, quotes and outer blanks.
+    (tmp_path / "bureau_balance.csv").write_text('SK_ID_BUREAU,MONTHS_BALANCE,STATUS\n1,-1," a\nb, ""c"" "\n1,-1,XNA\n2,NaN,N/A\n')
+    report = ingest.import_csv_files(spark, str(tmp_path)).where("table_name = 'bureau_balance'").collect()
+    assert sorted(tuple(r)[1:] for r in report) == [("MONTHS_BALANCE", 3, 1, 1), ("SK_ID_BUREAU", 3, 0, 2), ("STATUS", 3, 1, 2)]
+    texts = read_table(spark, ingest.ingest_dir(spark, str(tmp_path)), "bureau_balance").select("STATUS").collect()
+    assert {r[0] for r in texts} == {' a\nb, "c" ', "XNA", None}
+
+
 def test_text_in_a_number_column_fails(spark, tmp_path):
     with pytest.raises(Exception, match="MONTHS_BALANCE is no"):
         _statuses(spark, tmp_path, "C,1,soon\n")

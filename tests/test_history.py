@@ -16,6 +16,7 @@ ORACLES = [
     (h.installment_features, h.INSTALLMENT_FEATURES_SQL, ["SK_ID_CURR"]),
     (h.installment_listed_features, h.INSTALLMENT_LISTED_FEATURES_SQL, ["SK_ID_CURR"]),
     (h.installment_payment_gap, h.INSTALLMENT_PAYMENT_GAP_SQL, None),
+    (h.earlier_loan_history, h.EARLIER_LOAN_HISTORY_SQL, ["SK_ID_PREV"]),
 ]
 
 

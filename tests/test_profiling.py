@@ -28,6 +28,7 @@ ORACLES = [
     (p.target_correlation, p.TARGET_CORRELATION_SQL, ["column_name"]),
     (p.correlation_matrix, p.CORRELATION_MATRIX_SQL, ["col_a", "col_b"]),
     (p.correlation_extremes, p.CORRELATION_EXTREMES_SQL, ["side", "rank"]),
+    (p.train_test_drift, p.TRAIN_TEST_DRIFT_SQL, ["column_name"]),
 ]
 
 
@@ -99,3 +100,12 @@ def test_one_hot_encoder_nulls_are_all_zero(spark):
     enc = fit_one_hot(df, ["c"])
     rows = [tuple(r) for r in enc.apply(df).collect()]
     assert rows == [(1, 0), (0, 0), (0, 1)]
+
+
+def test_drift_of_small_tables(spark):
+    train = spark.createDataFrame([(1, "a", None), (2, "a", None), (3, "b", None), (4, None, None)], "x int, t string, none double")
+    test = spark.createDataFrame([(3, "a", 1.0), (4, "c", None)], "x int, t string, none double")
+    for a, b in ((train, test), (test, train)):
+        got = {r["column_name"]: r["distance"] for r in profile.drift(a, b, ["x", "t", "none"]).collect()}
+        assert got == {"x": 0.5, "t": pytest.approx(0.5), "none": None}
+    assert profile.drift(train, test.limit(0), ["x"]).collect()[0]["distance"] is None
