@@ -197,10 +197,9 @@ def read_declared(spark: SparkSession, tables_dir: str, name: str,
     declared = schema_of(name)
     path = table_path(tables_dir, name, fmt)
     if fmt == "csv":
-        raw = read_csv(spark, path, declared)
-    else:
-        raw = spark.read.parquet(path)
-        check_schema(raw.schema, declared, name)
+        return read_csv(spark, path, declared)
+    raw = spark.read.parquet(path)
+    check_schema(raw.schema, declared, name)
     cols = []
     for f in declared.fields:
         c = F.col(f"`{f.name}`")
