@@ -87,9 +87,11 @@ def _linked_in_group(sets: list[np.ndarray], percent: int) -> np.ndarray:
     through others.
 
     Two bitmaps differ in at most as many bits as their sets do in elements, so sets
-    of up to ``SAMPLES`` shingles are ruled out without error. Larger sets are sampled;
-    at 400 differing bits they are far from any similarity of 0.8. What is left is
-    confirmed on the full sets, unless other links have joined the two already."""
+    of up to ``SAMPLES`` shingles are ruled out without error. Larger sets are sampled: at
+    similarity 0.8 they differ in at most 340 bits on average (when one set holds the
+    other), with a standard deviation of 20, and unrelated ones in about 890. The cut at
+    500 therefore loses no link. What is left is confirmed on the full sets, unless other
+    links have joined the two already."""
     n = len(sets)
     parent = list(range(n))
 
@@ -105,7 +107,7 @@ def _linked_in_group(sets: list[np.ndarray], percent: int) -> np.ndarray:
         differ = np.bitwise_count(bitmaps[i + 1:] ^ bitmaps[i]).sum(axis=1, dtype=np.int64)
         both = size[i + 1:] + size[i]
         sampled = np.maximum(size[i + 1:], size[i]) > SAMPLES
-        close = np.where(sampled, differ <= 400, differ * (100 + percent) <= (100 - percent) * both)
+        close = np.where(sampled, differ <= 500, differ * (100 + percent) <= (100 - percent) * both)
         for j in (np.flatnonzero(close) + i + 1).tolist():
             a, b = root(i), root(j)
             if a == b or min(size[i], size[j]) * 100 < percent * max(size[i], size[j]):

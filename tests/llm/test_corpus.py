@@ -80,6 +80,12 @@ def test_large_candidate_groups_are_compared_in_blocks(spark, monkeypatch):
     assert {r.component_id for r in near_dedup.near_duplicates(docs).collect()} == {0}
 
 
+def test_long_texts_at_the_limit_are_linked():
+    # The parity bitmaps of this pair differ in 412 bits, far more than usual at similarity 0.8.
+    whole = np.random.default_rng(859).integers(0, 2**63, 10_000, dtype=np.uint64)
+    assert near_dedup._linked_in_group([np.sort(whole), np.sort(whole[:8000])], 80).tolist() == [0, 0]
+
+
 def test_connected_components_of_a_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 90), (90, 100), (7, 7)], "a long, b long")
     got = {r.node: r.component for r in shared.connected_components(edges).collect()}
