@@ -120,3 +120,13 @@ def test_library_settings_map_or_refuse():
         boost_params_from({"max_depth": -1})
     with pytest.raises(ValueError, match="step_size"):
         BoostParams(step_size=0.0)
+
+
+def test_gains_of_ranked_bands(spark):
+    from riskframe.operators.model import gains_by_band
+    rows = [(i, float(i % 7 == 0), (i * i % 11) / 11) for i in range(23)]
+    got = gains_by_band(spark.createDataFrame(rows, "SK_ID_CURR long, label double, probability double"),
+                        "SK_ID_CURR").orderBy("band").collect()
+    assert [r["n"] for r in got] == [3, 2, 2, 3, 2, 2, 3, 2, 2, 2]
+    assert [r["defaults"] for r in got] == [1, 0, 1, 0, 0, 0, 0, 0, 2, 0]
+    assert got[0]["captured"] == 0.25 and got[-1]["captured"] == 1.0
