@@ -1,4 +1,4 @@
-"""Removal of boilerplate: lines that many sites repeat in ever new surroundings."""
+"""Removal of boilerplate: lines that many sites repeat."""
 
 from __future__ import annotations
 
@@ -14,24 +14,25 @@ def _line_key(line: Column) -> Column:
 
 def boilerplate_lines(docs: DataFrame, min_sites: int, id_col: str, text_col: str, site_col: str
                       ) -> tuple[DataFrame, DataFrame]:
-    """All line occurrences ``(id, line, site, around)`` and the keys of the boilerplate lines."""
-    lines = docs.select(F.col(id_col).alias("id"), F.col(site_col).alias("site"),
-                        F.transform(F.split(text_col, "\n"), lambda x: F.when(F.trim(x) != "", _line_key(x))).alias("k"))
-    found = F.transform("k", lambda x, i: F.struct(
-        x.alias("line"), F.xxhash64(F.get("k", i - 1), F.get("k", i + 1)).alias("around")))
-    seen = saved(lines.select("id", F.xxhash64(F.col("site")).alias("site_key"), F.col("site").isNull().alias("no_site"),
-                              F.inline(found)).where("line is not null")
-                 .select("id", "line", "around", F.when(~F.col("no_site"), F.col("site_key")).alias("site")), "lines")
+    """All line occurrences ``(id, line, site, copy)`` and the keys of the boilerplate lines.
+    Texts of the same lines have the same ``copy``; it is null where the site is."""
+    lines = docs.select(F.col(id_col).alias("id"), F.col(site_col).isNotNull().alias("placed"),
+                        F.xxhash64(F.col(site_col)).alias("site"),
+                        F.filter(F.transform(F.split(text_col, "\n"), lambda x: F.when(F.trim(x) != "", _line_key(x))),
+                                 lambda k: k.isNotNull()).alias("k"))
+    seen = saved(lines.select("id", F.when(F.col("placed"), F.col("site")).alias("site"),
+                              F.when(F.col("placed"), F.xxhash64("k")).alias("copy"), F.explode("k").alias("line")), "lines")
     # A sketch of this size is off by about 1.3% at one standard deviation.
     margin = max(1, round(0.06 * min_sites))
+    fewest = F.least("sites", "copies")
     common = saved(seen.groupBy("line").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("site")).alias("sites"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("around")).alias("surroundings"), F.count(F.lit(1)).alias("n"))
-        .where((F.col("sites") >= min_sites - margin) & (2 * F.col("surroundings") >= F.col("n"))), "common-lines")
-    near = common.where(F.col("sites") <= min_sites + margin).select("line")
-    exact = (seen.select("line", "site").join(near, "line").where("site is not null").distinct()
-             .groupBy("line").count().where(F.col("count") >= min_sites).select("line"))
-    return seen, saved(common.where(F.col("sites") > min_sites + margin).select("line").union(exact), "boilerplate")
+        F.hll_sketch_estimate(F.hll_sketch_agg("copy")).alias("copies")).where(fewest >= min_sites - margin), "common-lines")
+    near = common.where(fewest <= min_sites + margin).select("line")
+    exact = (seen.join(near, "line").groupBy("line")
+             .agg(F.count_distinct("site").alias("sites"), F.count_distinct("copy").alias("copies"))
+             .where(fewest >= min_sites).select("line"))
+    return seen, saved(common.where(fewest > min_sites + margin).select("line").union(exact), "boilerplate")
 
 
 def remove_boilerplate(docs: DataFrame, min_sites: int = 10, id_col: str = "doc_id", text_col: str = "text",
@@ -39,12 +40,12 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = 10, id_col: str = "doc_
     """The documents with cross-site boilerplate lines taken out of their texts.
 
     A line (blanks at its ends aside) is boilerplate if at least ``min_sites`` distinct
-    sites carry it and at least half of its occurrences stand between different
-    neighbouring lines. The second condition spares copied documents and passages,
-    whose lines travel together: those are for document deduplication.
+    sites carry it, whatever stands around it. Copies of a document count once: the line
+    must also be in ``min_sites`` texts that differ in some line. A document that many sites
+    copy unchanged therefore stays whole, for document deduplication.
 
-    HyperLogLog sketches per line estimate the number of sites; lines near the
-    threshold are counted exactly. All rows and columns are returned, with
+    HyperLogLog sketches per line estimate both numbers; lines near the threshold are
+    counted exactly. All rows and columns are returned, with
     ``n_lines_removed`` added (underscores follow if that name is taken). A null text
     stays null, a text of nothing but boilerplate becomes empty. A document without a
     site adds to no line's sites but is cleaned like others; one without an id is left

@@ -125,6 +125,16 @@ def test_boilerplate_goes_and_copied_documents_stay(spark):
     assert got[105].text == "\n".join(own[:5]) and "few" in got[205].text and got[300].text is None
 
 
+def test_boilerplate_is_told_by_its_sites_alone(spark):
+    own = invented(40, seed=6)
+    banner = "Home\nNews and weather\nContact"
+    rows = [(i, f"{banner}\n{own[i]}", None, f"site{i % 10}", 1) for i in range(20)]
+    rows += [(100 + i, f"{own[30]}\nNews and weather\n{own[31]}", None, f"site{i % 10}", 1) for i in range(100)]
+    got = {r.doc_id: r.text for r in line_dedup.remove_boilerplate(spark.createDataFrame(rows, DOC)).collect()}
+    assert [got[i] for i in range(20)] == own[:20]
+    assert {got[100 + i] for i in range(100)} == {f"{own[30]}\n{own[31]}"}
+
+
 def test_languages_of_held_out_texts(spark):
     folder = f"{os.environ['TEST_DATA_DIR']}/sf0.01"
     got = language_id.document_languages(spark, folder).join(shared.corpus_table(spark, folder, "documents")
