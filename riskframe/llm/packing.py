@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from riskframe.llm.encode import encoder
+from riskframe.llm.near_dedup import near_duplicates
 from riskframe.llm.shared import corpus_table, saved
 from riskframe.llm.token_files import read_tokenizer
 from riskframe.llm.words import slices
@@ -127,12 +128,24 @@ def pack_documents(docs: DataFrame, capacity: int = SEQUENCE_TOKENS, id_col: str
 
 
 def pack_texts(docs: DataFrame, capacity: int = SEQUENCE_TOKENS, tokenizer_path: str | None = None) -> DataFrame:
-    """Count the tokens of ``documents`` rows and pack them; equal texts are one duplicate
-    cluster."""
-    texts = docs.select("doc_id", "source", F.when(F.col("text").isNotNull(), F.xxhash64("text")).alias("cluster"), "text")
+    """Count the tokens of ``documents`` rows and pack them; copies that differ only in
+    white space or case are one duplicate cluster. This is for documents without near
+    duplicates; ``pack_near_copies_apart`` looks for those too."""
+    plain = F.xxhash64(F.trim(F.lower(F.regexp_replace("text", r"\s+", " "))))
+    texts = docs.select("doc_id", "source", F.when(F.col("text").isNotNull(), plain).alias("cluster"), "text")
     return pack_documents(saved(count_tokens(texts, tokenizer_path=tokenizer_path), "token-counts"), capacity)
 
 
+def pack_near_copies_apart(docs: DataFrame, capacity: int = SEQUENCE_TOKENS, tokenizer_path: str | None = None) -> DataFrame:
+    """Count the tokens of ``documents`` rows and pack them; each group of near duplicates is
+    one duplicate cluster."""
+    # Ids can be missing or repeated, so the groups are found by row number.
+    rows = saved(docs.select("doc_id", "source", "text", F.monotonically_increasing_id().alias("row")), "numbered")
+    clusters = near_duplicates(rows, "row").select("row", F.col("component_id").alias("cluster"))
+    counted = count_tokens(rows, tokenizer_path=tokenizer_path).join(clusters, "row")
+    return pack_documents(saved(counted, "token-counts"), capacity)
+
+
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``documents`` packed into sequences of 2,048 tokens."""
-    return pack_texts(corpus_table(spark, tables_dir, "documents"))
+    return pack_near_copies_apart(corpus_table(spark, tables_dir, "documents"))

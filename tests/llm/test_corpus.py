@@ -223,6 +223,16 @@ def test_packing_keeps_every_token_and_separates_sources(spark):
         assert len({rows[r.doc_id][2] for r in parts}) == len(parts)
 
 
+def test_copies_with_small_changes_never_share_a_sequence(spark):
+    base = invented(1, seed=8, words=60)[0]
+    same = [base, base.upper(), base.replace(" ", "  ", 1), base + " "]
+    near = [*same, base + " end", "start " + base]
+    for pack, texts in ((packing.pack_texts, same), (packing.pack_near_copies_apart, near)):
+        docs = spark.createDataFrame([(i if i else None, t, None, f"s{i}", 1) for i, t in enumerate(texts)], DOC)
+        got = pack(docs).collect()
+        assert len(got) == len({r.sequence_id for r in got}) == len(texts)
+
+
 def test_best_fit_takes_the_tightest_compatible_bin():
     assert packing.best_fit([7, 6, 3, 3], [0, 1, 0, -1], [-1] * 4, 10) == [0, 1, 1, 0]
 
