@@ -10,16 +10,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.llm.shared import corpus_table, free_name
-from riskframe.llm.words import GOLDEN, SPACE, Words, hash_words, mix, slices
-
-# Places of a 12-word window that a seed reads; a changed word at any other place does
-# not hide the passage from it.
-SEEDS = ("111010110111", "110111011011", "111101101101")
-SPAN = len(SEEDS[0])
+from riskframe.llm.words import GOLDEN, SPACE, Words, hash_words, mix, slices, spread
+
+# Places of a passage that a seed reads; a changed word at any other place does not hide
+# the passage from it. Items of at least so many words are looked up by these seeds. In
+# whatever places a fifth of the words (of 16, for longer items) are replaced, one seed
+# fits between them.
+SEEDS = {15: ("11110111", "11101000111", "1110011011", "110100101011", "110010110011"),
+         10: ("1101011", "10110011", "11001101"),
+         5: ("1111", "11101", "11011", "10111")}
 # A passage counts from WINDOW words (or the whole item, if shorter) of which 80% agree.
 WINDOW, AGREE = 16, 0.8
 # Items of fewer words say too little to accuse a document.
-LEAST_WORDS = 5
+LEAST_WORDS = min(SEEDS)
+# Words that are compared at a time.
+COMPARED_WORDS = 1 << 20
 FILTER_BITS = 22
 # Benchmark text that tasks hold at a time; more is compared in several passes.
 BLOCK_BYTES = 32 << 20
@@ -44,10 +49,10 @@ class Benchmark:
         self.ids, self.words, self.first = ids, words.hashes, words.first
         size = np.diff(words.first)
         self.item = np.repeat(np.arange(len(ids)), size)
-        # Items shorter than a seed are looked up whole.
-        short = {int(n): "1" * int(n) for n in np.unique(size[(size >= LEAST_WORDS) & (size < SPAN)])}
-        self.tables = [self._table(seed, size >= SPAN) for seed in SEEDS if (size >= SPAN).any()]
-        self.tables += [self._table(seed, size == n) for n, seed in short.items()]
+        least = np.array(sorted(SEEDS))
+        kind = np.searchsorted(least, size, side="right") - 1
+        self.tables = [self._table(seed, kind == k) for k, n in enumerate(least.tolist()) if (kind == k).any()
+                       for seed in SEEDS[n]]
 
     def _table(self, seed: str, wanted: np.ndarray) -> tuple[str, np.ndarray, np.ndarray, np.ndarray]:
         hashes = seed_hashes(self.words, seed)
@@ -59,39 +64,45 @@ class Benchmark:
         seen[(hashes >> np.uint64(64 - FILTER_BITS)).astype(np.int64)] = True
         return seed, hashes[order], at[order], seen
 
-    def hits(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """Distinct pairs of a batch word and the benchmark word that it would be if the
-        passages found there lie on each other: the items' first words."""
-        found = []
+    def hits(self, words: Words) -> np.ndarray:
+        """Distinct columns of a text, an item, and the batch word that would be the item's
+        first if the passages found there lie on each other."""
+        found = [np.zeros((3, 0), dtype=np.int64)]
         for seed, hashes, at, seen in self.tables:
             mine = seed_hashes(words.hashes, seed)
             place = np.flatnonzero(seen[(mine >> np.uint64(64 - FILTER_BITS)).astype(np.int64)])
+            text = np.searchsorted(words.first, place, side="right") - 1
+            inside = place + len(seed) <= words.first[text + 1]
+            place, text = place[inside], text[inside]
             low, high = (np.searchsorted(hashes, mine[place], side=s) for s in ("left", "right"))
-            many = high - low
-            which = np.repeat(low - (np.cumsum(many) - many), many) + np.arange(many.sum())
-            begin = self.first[self.item[at[which]]]
-            found.append(np.stack([np.repeat(place, many) - (at[which] - begin), begin]))
-        both = np.unique(np.concatenate(found, axis=1), axis=1) if found else np.zeros((2, 0), dtype=np.int64)
-        return both[0], both[1]
+            there = at[spread(low, high - low)]
+            item = self.item[there]
+            found.append(np.stack([np.repeat(text, high - low), item,
+                                   np.repeat(place, high - low) - (there - self.first[item])]))
+        every = np.concatenate(found, axis=1)
+        every = every[:, np.lexsort(every)]
+        return every[:, np.append(True, (every[:, 1:] != every[:, :-1]).any(axis=0))[:every.shape[1]]]
 
     def leaks(self, words: Words) -> Iterator[tuple[int, int, int]]:
         """``(text, item, agreeing words)`` for each confirmed passage."""
-        for place, begin in zip(*(x.tolist() for x in self.hits(words))):
-            item = self.item[begin]
-            size = int(self.first[item + 1]) - begin
-            # The seed lies inside one text; the middle of the overlap tells which.
-            for text in range(int(np.searchsorted(words.first, max(place, 0), side="right")) - 1,
-                              int(np.searchsorted(words.first, place + size - 1, side="right"))):
-                if text < 0 or text >= len(words.first) - 1:
-                    continue
-                low, high = max(place, int(words.first[text])), min(place + size, int(words.first[text + 1]))
-                least = min(size, WINDOW)
-                if high - low < least:
-                    continue
-                equal = words.hashes[low:high] == self.words[begin + low - place:begin + high - place]
-                total = np.concatenate([[0], np.cumsum(equal)])
-                if (total[least:] - total[:-least]).max() >= AGREE * least:
-                    yield text, int(item), int(total[-1])
+        text, item, place = self.hits(words)
+        begin, size = self.first[item], self.first[item + 1] - self.first[item]
+        low, high = np.maximum(place, words.first[text]), np.minimum(place + size, words.first[text + 1])
+        least = np.minimum(size, WINDOW)
+        long = np.flatnonzero(high - low >= least)
+        done = np.cumsum((high - low)[long])
+        cuts = np.searchsorted(done, np.arange(COMPARED_WORDS, done[-1] if len(done) else 0, COMPARED_WORDS))
+        for k in np.split(long, cuts):
+            if not len(k):
+                continue
+            n, need = (high - low)[k], least[k]
+            equal = words.hashes[spread(low[k], n)] == self.words[spread((begin + low - place)[k], n)]
+            total = np.concatenate([[0], np.cumsum(equal)])
+            start, windows = np.cumsum(n) - n, n - need + 1
+            at = spread(start, windows)
+            most = np.maximum.reduceat(total[at + np.repeat(need, windows)] - total[at], np.cumsum(windows) - windows)
+            sure = most >= AGREE * need
+            yield from zip(text[k][sure].tolist(), item[k][sure].tolist(), (total[start + n] - total[start])[sure].tolist())
 
 
 def _find(benchmark, text_col: str, item_col: str, matched_col: str
@@ -120,15 +131,14 @@ def mark_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", it
     item found in the text (null if none) and how many words agree.
 
     Words are runs of letters and digits, A-Z lower-cased. Seeds read some places of a
-    12-word window and ignore the others. Where test and training text share a seed, they
+    passage and ignore the others. Where test and training text share a seed, they
     are laid on each other there and compared word by word: a leak has ``WINDOW``
     consecutive words (the whole item, if shorter) of which 80% agree. So replaced words
     do not hide a passage, wherever it stands in the text.
 
     Of several items the one with most agreeing words is named, then the smallest id.
     Null texts hold no leak. Items without an id, or of fewer than ``LEAST_WORDS`` words,
-    match nothing; those shorter than a seed must appear unchanged. If ``docs`` has columns
-    of the new names, underscores follow the new ones.
+    match nothing. If ``docs`` has columns of the new names, underscores follow the new ones.
     """
     spark = docs.sparkSession
     item, matched = free_name(docs, "item_id"), free_name(docs, "matched_words")

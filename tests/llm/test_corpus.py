@@ -1,5 +1,6 @@
 """Corpus operators on small invented texts, against plain Python versions of the same rules."""
 
+import itertools
 import os
 import re
 import zlib
@@ -13,6 +14,7 @@ import corpus_pipeline
 from riskframe.llm import (chat, decontaminate, exact_dedup, language_id, line_dedup, near_dedup, packing, shared,
                            token_counts, token_files, url_filter)
 from riskframe.llm.encode import encoder
+from riskframe.llm.words import hash_words
 
 DOC = "doc_id long, text string, lang string, source string, n_chars long"
 LONG = " ".join(f"word{i * i % 997}" for i in range(30_000))
@@ -209,6 +211,20 @@ def test_leaks_survive_replaced_words(spark, odd):
     assert decontaminate.mark_leaks(odd, bench).where("item_id_ is not null").count() == 0
 
 
+def test_no_placement_of_replaced_words_hides_a_passage():
+    items = {n: [f"w{n}x{k}" for k in range(n)] for n in (*range(5, 17), 30)}
+    bench = decontaminate.Benchmark(np.array(list(items)), pa.array([" ".join(w) for w in items.values()]))
+    texts, want = [], []
+    for at, (n, item) in enumerate(items.items()):
+        passage = item[7:23] if n > 16 else item
+        for places in itertools.combinations(range(len(passage)), len(passage) // 5):
+            texts.append(" ".join("new" if k in places else w for k, w in enumerate(passage)))
+            want.append((len(want), at, len(passage) - len(places)))
+    assert sorted(bench.leaks(hash_words(pa.array(texts), separators=decontaminate.BREAKS))) == want
+    few = " ".join(["new"] * 4 + items[16][4:])
+    assert not list(bench.leaks(hash_words(pa.array([few]), separators=decontaminate.BREAKS)))
+
+
 def test_packing_keeps_every_token_and_separates_sources(spark):
     rng = np.random.default_rng(4)
     rows = [(i, int(n), f"s{rng.integers(9)}", int(i // 5) if i % 2 else None) for i, n in enumerate(rng.integers(0, 300, 400))]
