@@ -15,7 +15,7 @@ from riskframe.llm.language_id import UNKNOWN, identify_language
 from riskframe.llm.line_dedup import remove_boilerplate
 from riskframe.llm.near_dedup import near_duplicates
 from riskframe.llm.packing import pack_texts
-from riskframe.llm.shared import corpus_table, saved
+from riskframe.llm.shared import corpus_table, free_name, saved
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -29,8 +29,14 @@ def clean_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
-    return docs.join(near_duplicates(docs).where("kept").select("doc_id"), "doc_id", "left_semi")
+    """Keep the document with the smallest id of each group of near duplicates."""
+    # Ids can be missing or repeated, so rows are told apart by number.
+    row = free_name(docs, "_row")
+    rows = saved(docs.withColumn(row, F.monotonically_increasing_id()), "numbered")
+    groups = near_duplicates(rows, row).select(row, "component_id").join(rows.select(row, "doc_id"), row)
+    first = groups.groupBy("component_id").agg(
+        F.min_by(row, F.struct(F.col("doc_id").isNull(), "doc_id", row)).alias(row))
+    return rows.join(first.select(row), row, "left_semi").select(*docs.columns)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

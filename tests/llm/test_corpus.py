@@ -269,6 +269,16 @@ def test_every_operator_accepts_odd_and_empty_tables(spark, odd, tmp_path):
     assert chat.format_chats(spark.createDataFrame([], "conv_id long, turn long, role string, text string")).count() == 0
 
 
+def test_near_duplicate_stage_judges_every_row(spark):
+    a, b, c, d = invented(4, seed=12, words=60)
+    rows = [(None, a), (None, b), (None, b + " end"), (7, c), (7, d), (3, c + " end"), (8, d), (8, d)]
+    docs = spark.createDataFrame([(i, t, None, None, 1) for i, t in rows], DOC)
+    got = corpus_pipeline.keep_one_of_each(spark, docs, "").collect()
+    texts = sorted(r.text.removesuffix(" end") for r in got)
+    assert texts == sorted([a, b, c, d])
+    assert {(r.doc_id, r.text) for r in got} >= {(None, a), (3, c + " end"), (7, d)}
+
+
 def test_pipeline_stages_keep_columns(spark):
     folder = f"{os.environ['TEST_DATA_DIR']}/odd"
     docs = shared.corpus_table(spark, folder, "documents")
