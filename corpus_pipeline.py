@@ -20,7 +20,8 @@ from riskframe.llm.shared import corpus_table, free_name, saved
 
 def keep_identified(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents in which no language can be recognised."""
-    return identify_language(docs, docs).where(F.col("lang_pred") != UNKNOWN).select(*docs.columns)
+    found = free_name(docs, "lang_pred")
+    return identify_language(docs, docs).where(F.col(found) != UNKNOWN).select(*docs.columns)
 
 
 def clean_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -41,7 +42,8 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that contain benchmark passages."""
-    return mark_leaks(docs, corpus_table(spark, tables_dir, "benchmark")).where("item_id is null").select(*docs.columns)
+    found = free_name(docs, "item_id")
+    return mark_leaks(docs, corpus_table(spark, tables_dir, "benchmark")).where(F.col(found).isNull()).select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -279,6 +279,19 @@ def test_near_duplicate_stage_judges_every_row(spark):
     assert {(r.doc_id, r.text) for r in got} >= {(None, a), (3, c + " end"), (7, d)}
 
 
+def test_pipeline_stages_ignore_columns_named_like_results(spark, tmp_path):
+    leak, *own = invented(4, seed=13)
+    spark.createDataFrame([(1, leak)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = spark.createDataFrame([(i, t, "en", "s", 1) for i, t in enumerate([leak, *own, "12 34"])], DOC)
+    for value in (None, "unknown"):
+        named = docs.withColumn("item_id", F.lit(value).cast("string")).withColumn("lang_pred", F.lit(value).cast("string"))
+        for stage in (corpus_pipeline.drop_leaks, corpus_pipeline.keep_identified):
+            got = stage(spark, named, str(tmp_path))
+            assert got.columns == named.columns
+            assert sorted(r.doc_id for r in got.collect()) == sorted(r.doc_id for r in stage(spark, docs, str(tmp_path)).collect())
+        assert sorted(r.doc_id for r in corpus_pipeline.drop_leaks(spark, named, str(tmp_path)).collect()) == [1, 2, 3, 4]
+
+
 def test_pipeline_stages_keep_columns(spark):
     folder = f"{os.environ['TEST_DATA_DIR']}/odd"
     docs = shared.corpus_table(spark, folder, "documents")
