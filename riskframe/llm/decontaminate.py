@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.llm.shared import corpus_table, free_name
+from riskframe.llm.shared import corpus_table, free_name, saved
 from riskframe.llm.words import GOLDEN, SPACE, Words, hash_words, mix, slices, spread
 
 # Places of a passage that a seed reads; a changed word at any other place does not hide
@@ -147,9 +147,14 @@ def mark_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", it
         "id is not null and text is not null")
     size = items.agg(F.sum(F.octet_length("text"))).collect()[0][0] or 0
     passes = size // BLOCK_BYTES + 1
+    shared = None
     for k in range(passes if size else 0):
         block = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(passes)) == k).orderBy("id", "text").toArrow()
         if block.num_rows:
+            if shared:
+                # Tasks hold one block at a time: the pass before is written and its block let go.
+                out = saved(out, "leaks")
+                shared.destroy()
             shared = spark.sparkContext.broadcast(Benchmark(block["id"].to_numpy(), block["text"].combine_chunks()))
             out = out.mapInArrow(_find(shared, text_col, item, matched), out.schema)
     return out

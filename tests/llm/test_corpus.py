@@ -211,6 +211,16 @@ def test_leaks_survive_replaced_words(spark, odd):
     assert decontaminate.mark_leaks(odd, bench).where("item_id_ is not null").count() == 0
 
 
+def test_a_large_benchmark_is_compared_block_by_block(spark, monkeypatch):
+    items = invented(12, seed=14)
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    docs = spark.createDataFrame([(i, f"so {t} on") for i, t in enumerate(items)], "doc_id long, text string")
+    monkeypatch.setattr(decontaminate, "BLOCK_BYTES", 1000)
+    found = decontaminate.mark_leaks(docs, bench)
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
+    assert all(r.doc_id == r.item_id for r in found.collect())
+
+
 def test_no_placement_of_replaced_words_hides_a_passage():
     items = {n: [f"w{n}x{k}" for k in range(n)] for n in (*range(5, 17), 30)}
     bench = decontaminate.Benchmark(np.array(list(items)), pa.array([" ".join(w) for w in items.values()]))
