@@ -19,7 +19,7 @@ from riskframe.llm.words import slices
 
 SEQUENCE_TOKENS = 2048
 # Documents are packed in groups of about this many, chosen by the hash of their id.
-GROUP_DOCS = 512
+GROUP_DOCS = 2048
 
 
 def best_fit(sizes: list[int], sources: list[int], clusters: list[int], capacity: int) -> list[int]:

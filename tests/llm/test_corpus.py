@@ -259,6 +259,12 @@ def test_copies_with_small_changes_never_share_a_sequence(spark):
         assert len(got) == len({r.sequence_id for r in got}) == len(texts)
 
 
+def test_two_thousand_documents_are_packed_together(spark):
+    docs = spark.range(2000).selectExpr("id doc_id", "1 + id % 99 n_tokens", "string(null) source", "string(null) cluster")
+    got = packing.pack_documents(docs, 100).collect()
+    assert len({r.sequence_id.split("-")[0] for r in got}) == 1
+
+
 def test_best_fit_takes_the_tightest_compatible_bin():
     assert packing.best_fit([7, 6, 3, 3], [0, 1, 0, -1], [-1] * 4, 10) == [0, 1, 1, 0]
 
