@@ -151,19 +151,25 @@ def _predict(models, text: str, letters: str, added: list[str]
     return run
 
 
-def identify_language(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                      lang_col: str = "lang") -> DataFrame:
+def language_models(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang"
+                    ) -> dict[str, tuple[np.ndarray, np.ndarray]]:
+    """What :func:`identify_language` learns from labelled texts, for use on several tables."""
+    return learn_languages(labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
+                                           F.col(lang_col).alias("lang")).where("text is not null"))
+
+
+def identify_language(docs: DataFrame, labelled: DataFrame | dict[str, tuple[np.ndarray, np.ndarray]],
+                      id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """All rows and columns of ``docs`` with the language of each text, ``lang_pred``, and
     ``score`` (underscores follow if ``docs`` has columns of these names).
 
-    The languages are those of ``labelled``, whose null labels, ids and texts teach
+    The languages are those of ``labelled`` (or of :func:`language_models`), whose null labels, ids and texts teach
     nothing. ``score`` is 0 if the runner-up needs as few phrases as the winner and
     nears 1 the more it needs; of equal languages the first by name is named. Texts that
     are null or have no letter get ``und`` and 0, as all do while nothing is labelled.
     Whole texts are parsed, whatever their length.
     """
-    models = learn_languages(labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
-                                             F.col(lang_col).alias("lang")).where("text is not null"))
+    models = labelled if isinstance(labelled, dict) else language_models(labelled, id_col, text_col, lang_col)
     lang, score, letters = (free_name(docs, n) for n in ("lang_pred", "score", "_letters"))
     if not models:
         return docs.withColumn(lang, F.lit(UNKNOWN)).withColumn(score, F.lit(0.0))

@@ -67,12 +67,22 @@ class Words:
     first: np.ndarray
 
 
-def hash_words(texts: pa.Array, separators: np.ndarray = SPACE) -> Words:
-    """Hash every word of every text, A-Z counting as a-z. ``separators`` tells for each
-    byte whether it stands between words."""
+@dataclass
+class Spans:
+    """Where the words of a batch lie in its bytes; ``first`` as in :class:`Words`."""
+    data: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    first: np.ndarray
+
+
+def word_spans(texts: pa.Array, separators: np.ndarray = SPACE) -> Spans:
+    """Find every word of every text, A-Z counting as a-z. ``separators`` tells for each byte
+    whether it stands between words."""
     data, bounds = text_bytes(texts)
     if not len(data):
-        return Words(np.zeros(0, dtype=np.uint64), np.zeros(len(texts) + 1, dtype=np.int64))
+        none = np.zeros(0, dtype=np.int64)
+        return Spans(data, none, none, np.zeros(len(texts) + 1, dtype=np.int64))
     data = LOWER[data]
     solid = ~separators[data]
     opens, closes = solid.copy(), solid.copy()
@@ -83,7 +93,13 @@ def hash_words(texts: pa.Array, separators: np.ndarray = SPACE) -> Words:
     opens[edges] = solid[edges]
     closes[edges - 1] = solid[edges - 1]
     starts, ends = np.flatnonzero(opens), np.flatnonzero(closes) + 1
-    return Words(hash_spans(data, starts, ends), np.searchsorted(starts, bounds))
+    return Spans(data, starts, ends, np.searchsorted(starts, bounds))
+
+
+def hash_words(texts: pa.Array, separators: np.ndarray = SPACE) -> Words:
+    """Hash every word that :func:`word_spans` finds."""
+    words = word_spans(texts, separators)
+    return Words(hash_spans(words.data, words.starts, words.ends), words.first)
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
