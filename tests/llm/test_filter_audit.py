@@ -62,10 +62,11 @@ def test_small_documents_in_every_order(spark):
     assert audit_filters(docs.limit(0), marks).count() == 0
 
 
-def test_matrix_holds_every_word(spark):
+@pytest.mark.parametrize("hash_bits", [64, 1])
+def test_matrix_holds_every_word(spark, hash_bits):
     texts = ["b a  b", None, "", "a\x0bc\x1fd é", "b " * 5000]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(2)
-    matrix, dictionary = term_matrix(docs)
+    matrix, dictionary = term_matrix(docs, hash_bits=hash_bits)
     word = {r.term: r.word for r in dictionary.collect()}
     assert sorted(word.values()) == ["a", "b", "c\x1fd", "é"]
     got = {r.doc.doc_id: dict(zip([word[t] for t in r.terms], r.times)) for r in matrix.collect()}
