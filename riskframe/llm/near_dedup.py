@@ -48,8 +48,10 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return (np.concatenate(sets) if sets else np.zeros(0, dtype=np.uint64)), first
 
 
-def _signatures(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Per document: set size, two sums that identify the set, and its band keys."""
+def _signatures(width: int, count: Callable[[pa.Array], np.ndarray] | None
+                ) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Per document: all columns but the text, set size, two sums that identify the set, its
+    band keys, and what ``count`` makes of the text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", 2 << 20):
@@ -68,10 +70,12 @@ def _signatures(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.
                         keys[:, band] = np.uint64(band)
                     keys[:, band] = mix((keys[:, band] + GOLDEN) ^ np.minimum.reduceat(shingles * m, at))
             ends = np.concatenate([[0], np.cumsum((size > 0) * BANDS)]).astype(np.int32)
+            kept = batch.drop_columns(["text"])
             yield pa.record_batch({
-                "id": batch.column("id"), "n_shingles": pa.array(size, pa.int64()),
+                **dict(zip(kept.schema.names, kept.columns)), "n_shingles": pa.array(size, pa.int64()),
                 "set_a": pa.array(sums[0].view(np.int64)), "set_b": pa.array(sums[1].view(np.int64)),
-                "bands": pa.ListArray.from_arrays(pa.array(ends), pa.array(keys.reshape(-1).view(np.int64)))})
+                "bands": pa.ListArray.from_arrays(pa.array(ends), pa.array(keys.reshape(-1).view(np.int64))),
+                **({} if count is None else {"counted": pa.array(count(batch.column("text")), pa.int64())})})
 
     return run
 
@@ -147,31 +151,21 @@ def _candidate_groups(sets: DataFrame) -> DataFrame:
     return connected_components(edges)
 
 
-def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 5,
-                    percent: int = 80) -> DataFrame:
-    """Group documents whose word-shingle sets are similar.
+SET = ["set_a", "set_b", "n_shingles"]
 
-    Words are runs outside ASCII white space, A-Z lower-cased. A document's set holds
-    its distinct runs of ``shingle_words`` words, or its whole word sequence if that is
-    shorter. Documents are linked when ``100 * |A and B| >= percent * |A or B|``
-    (``percent`` from 80), always confirmed on the full sets. Returns per input row:
-    the id, ``n_shingles``, ``component_id`` (smallest id that links reach) and ``kept``.
 
-    Equal sets are folded into one first. Bands connect the rest into candidate groups,
-    and each group is compared in blocks of bounded size, which report only enough
-    links to connect it, never all pairs.
+def sign_texts(texts: DataFrame, shingle_words: int, count: Callable[[pa.Array], np.ndarray] | None = None) -> DataFrame:
+    """One written row per row of ``texts`` (``id``, ``text`` and any others): the columns but the
+    text, what identifies the shingle set (``SET``), its ``bands``, and ``counted`` if ``count`` is given."""
+    others = [f"`{f.name}` {f.dataType.simpleString()}" for f in texts.schema.fields if f.name != "text"]
+    made = ["n_shingles long", "set_a long", "set_b long", "bands array<long>", *(["counted long"] if count else [])]
+    return saved(texts.mapInArrow(_signatures(shingle_words, count), ", ".join(others + made)), "signatures")
 
-    Texts that are null, empty or blank are linked with nothing. A row without an id
-    joins the component of equal sets, if there are any. Of repeated ids, each row is
-    judged by its own text. Other columns are not read.
-    """
-    if not 80 <= percent <= 100:
-        raise ValueError("percent must be from 80 to 100")
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    signed = saved(texts.mapInArrow(_signatures(shingle_words),
-                                    "id long, n_shingles long, set_a long, set_b long, bands array<long>"), "signatures")
-    same = ["set_a", "set_b", "n_shingles"]
-    sets = saved(signed.where("n_shingles > 0").groupBy(*same)
+
+def similar_sets(texts: DataFrame, signed: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """The component of every shingle set ``(*SET, component_id)``: the smallest id of the texts
+    that links reach. Texts of different sets must differ in their id."""
+    sets = saved(signed.where("n_shingles > 0").groupBy(*SET)
                  .agg(F.min("id").alias("id"), F.min_by("bands", "id").alias("bands")).where("id is not null"), "sets")
     groups = saved(_candidate_groups(sets), "groups").join(sets.select(F.col("id").alias("node"), "n_shingles"), "node")
     sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("docs"), F.sum("n_shingles").alias("shingles"))
@@ -191,9 +185,33 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     candidates = prefilter(texts, placed, "id").join(placed, "id").select("id", "text", "component", "bucket", "large", F.inline("pairs"))
     links = candidates.groupBy("large", "bucket", "i", "j").applyInArrow(_links(shingle_words, percent), "a long, b long")
     components = connected_components(links)
-    labels = saved(sets.select(*same, F.col("id").alias("node")).join(components, "node", "left")
-                   .select(*same, F.coalesce("component", "node").alias("component_id")), "labels")
-    out = signed.drop("bands").join(labels, same, "left")
+    return saved(sets.select(*SET, F.col("id").alias("node")).join(components, "node", "left")
+                   .select(*SET, F.coalesce("component", "node").alias("component_id")), "labels")
+
+
+def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 5,
+                    percent: int = 80) -> DataFrame:
+    """Group documents whose word-shingle sets are similar.
+
+    Words are runs outside ASCII white space, A-Z lower-cased. A document's set holds
+    its distinct runs of ``shingle_words`` words, or its whole word sequence if that is
+    shorter. Documents are linked when ``100 * |A and B| >= percent * |A or B|``
+    (``percent`` from 80), always confirmed on the full sets. Returns per input row:
+    the id, ``n_shingles``, ``component_id`` (smallest id that links reach) and ``kept``.
+
+    Equal sets are folded into one first. Bands connect the rest into candidate groups,
+    and each group is compared in blocks of bounded size, which report only enough
+    links to connect it, never all pairs.
+
+    Texts that are null, empty or blank are linked with nothing. A row without an id
+    joins the component of equal sets, if there are any. Of repeated ids, each row is
+    judged by its own text. Other columns are not read.
+    """
+    if not 80 <= percent <= 100:
+        raise ValueError("percent must be from 80 to 100")
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
+    signed = sign_texts(texts, shingle_words)
+    out = signed.drop("bands").join(similar_sets(texts, signed, shingle_words, percent), SET, "left")
     component = F.when(F.col("n_shingles") == 0, F.col("id")).otherwise(F.coalesce("component_id", "id"))
     return out.select(F.col("id").alias(id_col), "n_shingles", component.alias("component_id"),
                       component.eqNullSafe(F.col("id")).alias("kept"))

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from riskframe.llm.encode import encoder
-from riskframe.llm.near_dedup import near_duplicates
-from riskframe.llm.shared import corpus_table, saved
+from riskframe.llm.near_dedup import SET, sign_texts, similar_sets
+from riskframe.llm.shared import corpus_table, hot_join, saved
 from riskframe.llm.token_files import read_tokenizer
 from riskframe.llm.words import slices
 
@@ -138,12 +138,21 @@ def pack_texts(docs: DataFrame, capacity: int = SEQUENCE_TOKENS, tokenizer_path:
 
 def pack_near_copies_apart(docs: DataFrame, capacity: int = SEQUENCE_TOKENS, tokenizer_path: str | None = None) -> DataFrame:
     """Count the tokens of ``documents`` rows and pack them; each group of near duplicates is
-    one duplicate cluster."""
-    # Ids can be missing or repeated, so the groups are found by row number.
-    rows = saved(docs.select("doc_id", "source", "text", F.monotonically_increasing_id().alias("row")), "numbered")
-    clusters = near_duplicates(rows, "row").select("row", F.col("component_id").alias("cluster"))
-    counted = count_tokens(rows, tokenizer_path=tokenizer_path).join(clusters, "row")
-    return pack_documents(saved(counted, "token-counts"), capacity)
+    one duplicate cluster.
+
+    A null text counts as an empty one: it takes a place without using room and, like every text
+    without words, belongs to no cluster. Ids may be missing or repeated: rows are told apart
+    by id and text, and rows that repeat both are one cluster. Equal sizes are placed in order
+    of their ids.
+    """
+    tokenizer = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_path))
+    texts = docs.select(F.xxhash64("doc_id", "text").alias("id"), "doc_id", "source", "text")
+    signed = sign_texts(texts, 5, lambda text: encoder(tokenizer.value).count(text))
+    clusters = similar_sets(texts.select("id", "text"), signed, 5, 80).withColumnRenamed("component_id", "cluster")
+    counted = hot_join(signed.withColumn("set", F.xxhash64(*SET)).drop("bands"),
+                       clusters.select(F.xxhash64(*SET).alias("set"), "cluster"), "set", "left")
+    return pack_documents(saved(counted.select("doc_id", "source", "cluster", F.col("counted").alias("n_tokens")), "token-counts"),
+                          capacity)
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -316,3 +316,16 @@ def test_pipeline_stages_keep_columns(spark):
         assert after.columns == docs.columns and 0 < after.count() <= docs.count()
         docs = after
     assert corpus_pipeline.STAGES[-1][1](spark, docs, folder).count() > 0
+
+
+def test_near_copies_are_packed_apart_whatever_their_ids(spark):
+    base = invented(5, seed=9, words=200)
+    rows = [(i if i % 3 else None, text + f" end{k}", f"s{i}{k}") for i, text in enumerate(base) for k in range(4)]
+    rows += [(None, None, None), (7, "", None), (7, LONG, "long"), (7, LONG + " more", "other")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").withColumn("cluster", F.lit("x"))
+    got = packing.pack_near_copies_apart(docs).collect()
+    # Equal first words tell the copies: only the tail of a text differs.
+    assert len({(r.doc_id, r.sequence_id, r.part) for r in got if r.doc_id in (1, 2, 4)}) == 12
+    assert len({r.sequence_id for r in got if r.doc_id == 1}) == len({r.sequence_id for r in got if r.doc_id == 4}) == 4
+    assert max(sum(r.n_tokens for r in got if r.sequence_id == s) for s in {r.sequence_id for r in got}) <= 2048
+    assert packing.pack_near_copies_apart(docs.limit(0)).count() == 0
