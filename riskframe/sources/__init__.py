@@ -10,6 +10,7 @@ from riskframe.sources.tables import (
     read_declared,
     read_table,
     read_tables,
+    read_written,
     schema_of,
     table_path,
     write_csv,
@@ -18,5 +19,5 @@ from riskframe.sources.tables import (
 
 __all__ = [
     "KEYS", "NULL_TOKENS", "SCHEMAS_DDL", "TABLE_NAMES", "nan_to_null", "read_csv", "read_declared",
-    "read_table", "read_tables", "schema_of", "table_path", "write_csv", "write_table",
+    "read_table", "read_tables", "read_written", "schema_of", "table_path", "write_csv", "write_table",
 ]

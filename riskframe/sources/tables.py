@@ -164,6 +164,10 @@ def check_schema(actual: T.StructType, declared: T.StructType, name: str) -> Non
         raise ValueError(f"{name}: columns with types that cannot be cast {bad}")
 
 
+# Digits with an optional sign, fraction and exponent.
+NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
+
 def _value_of(name: str, data_type: T.DataType) -> Column:
     """A text column as values of a type: null tokens are NULL, and text that is no such
     value fails the job. Whole numbers may carry a zero fraction (``3.0``)."""
@@ -172,7 +176,9 @@ def _value_of(name: str, data_type: T.DataType) -> Column:
         return F.when(~text.isin(*NULL_TOKENS), text).alias(name)
     text = F.when(~text.isin(*NULL_TOKENS, "NaN"), text)
     whole = isinstance(data_type, (T.IntegerType, T.LongType))
-    value = (F.regexp_replace(text, r"\.0+$", "") if whole else text).try_cast(data_type)
+    # A cast alone would also take Java's notation, such as 5d or 0x1p3.
+    number = F.when(text.rlike(NUMBER), text) if isinstance(data_type, T.NumericType) else text
+    value = (F.regexp_replace(number, r"\.0+$", "") if whole else number).try_cast(data_type)
     message = F.concat(F.lit(f"{name} is no {data_type.simpleString()}: "), text)
     return F.when(text.isNotNull() & value.isNull(), F.raise_error(message).cast(data_type)).otherwise(value).alias(name)
 
@@ -215,8 +221,17 @@ def read_declared(spark: SparkSession, tables_dir: str, name: str,
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write a feature table as CSV with a header row and no index column."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+    """Write (replacing) a table as CSV files with a header row each. Quotes inside a value or a
+    column name are doubled, as most readers expect."""
+    df.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
+
+
+def read_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """A Parquet table that an earlier job wrote; nothing if there is none or its write was stopped."""
+    done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    if not done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(done):
+        return None
+    return spark.read.parquet(path)
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:

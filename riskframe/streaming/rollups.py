@@ -10,22 +10,24 @@ checkpointed, a restart after a stop replays nothing twice and loses nothing. No
 watermark is set: late rows are accepted at any time (all statistics are running
 sums, counts and maxima).
 
-A file that was read and has changed since cannot be taken out of running sums, so
-the next run then starts with new state.
+A file that was read and has changed or gone since cannot be taken out of running sums,
+so the next run then starts with new state. Where files are often corrected or withdrawn,
+``file_totals`` keeps the same totals without that.
 """
 
 from __future__ import annotations
 
 import hashlib
+from functools import reduce
 from typing import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.functions import col, late_flag, ratio
 from riskframe.session import work_path
-from riskframe.sources import nan_to_null, schema_of, table_path, write_table
+from riskframe.sources import nan_to_null, read_written, schema_of, table_path, write_table
+from riskframe.streaming.file_totals import file_totals
 
 EPOCH = "epoch"
 
@@ -36,25 +38,29 @@ def _change_writer(log: str):
     return write
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    at = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return at.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(at)
+
+
 def fitting_state(spark: SparkSession, source: str, out_dir: str) -> str:
     """The folder below ``out_dir`` whose state was built from files as they are now.
 
     Each state folder lists the files it has read with their sizes and times. New files
-    join the list; once a listed file has changed, a new folder is begun."""
+    join the list; once a listed file has changed or is missing, or the writing of a list was
+    stopped, a new folder is begun."""
     now = (spark.read.format("binaryFile").load(source)
            .select("path", F.struct("length", "modificationTime").alias("version")))
     number = 0
     while True:
         state = f"{out_dir}/state-{number}"
-        try:
-            seen = spark.read.parquet(f"{state}/files")
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            now.write.parquet(f"{state}/files")
+        lists = [read_written(spark, f"{state}/files-{k}") for k in (0, 1)]
+        if not _exists(spark, state):
+            now.write.parquet(f"{state}/files-0")
             return state
-        if seen.alias("s").join(now.alias("n"), "path").where("s.version <> n.version").isEmpty():
-            now.join(seen, "path", "left_anti").write.mode("append").parquet(f"{state}/files")
+        seen = reduce(DataFrame.unionByName, [f for f in lists if f is not None], now.limit(0))
+        if lists[0] is not None and seen.join(now, ["path", "version"], "left_anti").isEmpty():
+            now.join(seen, "path", "left_anti").write.mode("append").parquet(f"{state}/files-1")
             return state
         number += 1
 
@@ -106,6 +112,16 @@ def stream_dir(spark: SparkSession, name: str, source: str) -> str:
 
 # --------------------------------------------------------------------------- roll-ups
 
+def payment_totals(spark: SparkSession, source: str, out_dir: str) -> DataFrame:
+    """Instalment totals per applicant over payment files that come, change and go: rows, sums due
+    and paid, and paid over due. ``out_dir`` keeps what each file added."""
+    totals = file_totals(spark, source, schema_of("installments_payments"), "SK_ID_CURR", {
+        "n_rows": F.count(F.lit(1)),
+        "instal_AMT_INSTALMENT_sum": F.coalesce(F.sum("AMT_INSTALMENT"), F.lit(0.0)),
+        "instal_AMT_PAYMENT_sum": F.coalesce(F.sum("AMT_PAYMENT"), F.lit(0.0))}, out_dir)
+    return totals.withColumn("inatal_PAYMENT_Ratio", ratio("instal_AMT_PAYMENT_sum", "instal_AMT_INSTALMENT_sum"))
+
+
 def instalment_totals(spark: SparkSession, source: str, out_dir: str) -> DataFrame:
     """Per applicant: payment rows, total due, total paid and paid over due."""
     aggs = [F.count(F.lit(1)).alias("n_rows"),
