@@ -9,7 +9,7 @@ share of the loans is pre-aggregated on the map side before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskframe.functions import col, late_flag, negate, ratio
@@ -391,3 +391,28 @@ def applicant_bureau_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 APPLICANT_BUREAU_LOOKUP_SQL = "SELECT * FROM bureau WHERE SK_ID_CURR = 100003"
+
+
+def loan_status_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How loans move between monthly statuses: per pair of statuses in neighbouring months, the
+    number of moves and their share of all moves from the first status.
+
+    Repeated reports of a month count once; a month without a following one makes no move. A
+    null status is one of its own."""
+    months = read_table(spark, tables_dir, "bureau_balance").groupBy("SK_ID_BUREAU", "MONTHS_BALANCE").agg(
+        F.min(F.struct("STATUS")).alias("s"))
+    before = months.select("SK_ID_BUREAU", (F.col("MONTHS_BALANCE") + 1).alias("MONTHS_BALANCE"), F.col("s.STATUS").alias("from_status"))
+    after = months.select("SK_ID_BUREAU", "MONTHS_BALANCE", F.col("s.STATUS").alias("to_status"))
+    moves = before.join(after, ["SK_ID_BUREAU", "MONTHS_BALANCE"]).groupBy("from_status", "to_status").agg(F.count(F.lit(1)).alias("n"))
+    # Windows over one row per pair of statuses.
+    every = F.sum("n").over(Window.partitionBy("from_status"))
+    return moves.select("from_status", "to_status", "n", (F.col("n") / every).alias("share"))
+
+
+LOAN_STATUS_MOVES_SQL = """
+WITH m AS (SELECT DISTINCT SK_ID_BUREAU, MONTHS_BALANCE, STATUS FROM bureau_balance)
+SELECT a.STATUS AS from_status, b.STATUS AS to_status, COUNT(*) AS n,
+       COUNT(*) * 1.0 / SUM(COUNT(*)) OVER (PARTITION BY a.STATUS) AS share
+FROM m a JOIN m b ON a.SK_ID_BUREAU = b.SK_ID_BUREAU AND b.MONTHS_BALANCE = a.MONTHS_BALANCE + 1
+GROUP BY a.STATUS, b.STATUS
+"""

@@ -14,7 +14,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +24,7 @@ from riskframe.plans import bureau as bureau_jobs
 from riskframe.plans import history
 from riskframe.plans.applications import KEY, LABEL, PRESETS, application_base, stacked_applications
 from riskframe.session import data_tag, work_path
-from riskframe.sources import read_table, write_table
+from riskframe.sources import read_table, read_written, write_table
 
 
 @dataclass
@@ -147,14 +146,9 @@ def _remove_own_folder(spark: SparkSession, path: str) -> None:
 
 
 def load_or_build_matrix(spark: SparkSession, tables_dir: str, preset: str = "script") -> DataFrame:
-    """The written matrix of a preset, built first when missing."""
-    path = matrix_path(spark, tables_dir, preset)
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return write_feature_matrix(spark, tables_dir, preset)
+    """The written matrix of a preset, built first when missing or when its write was stopped."""
+    found = read_written(spark, matrix_path(spark, tables_dir, preset))
+    return write_feature_matrix(spark, tables_dir, preset) if found is None else found
 
 
 def feature_matrix_script(spark: SparkSession, tables_dir: str) -> DataFrame:
