@@ -3,7 +3,7 @@ longest one, which is then rendered."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskframe.llm.shared import corpus_table, hot_join, saved
@@ -45,13 +45,19 @@ def format_chats(turns: DataFrame, id_col: str = "conv_id", turn_col: str = "tur
     """One training text per maximal conversation: ``(id, n_turns, text)``.
 
     A turn reads ``<|im_start|>role``, its text and ``<|im_end|>``, each turn on new lines.
-    These markers lose their first bar inside a text, so that no message can pose as a
-    turn. A null role reads ``unknown``, a null text is empty. See
+    These markers lose their first bar inside a text or a role, and white space in a role
+    becomes ``_``, so that nothing can pose as a turn. A null or blank role reads ``unknown``, a
+    null text is empty. Texts of any length stay whole; other columns are dropped. See
     :func:`maximal_conversations` for which conversations stay.
     """
     kept = maximal_conversations(turns, id_col, turn_col, role_col, text_col)
-    plain = F.regexp_replace(F.coalesce("text", F.lit("")), r"<\|(im_start|im_end)\|>", "<$1|>")
-    turn = F.concat(F.lit("<|im_start|>"), F.coalesce("role", F.lit("unknown")), F.lit("\n"), plain, F.lit("<|im_end|>\n"))
+
+    def plain(value: Column) -> Column:
+        return F.regexp_replace(value, r"<\|(im_start|im_end)\|>", "<$1|>")
+
+    role = F.regexp_replace(plain(F.trim("role")), r"\s+", "_")
+    turn = F.concat(F.lit("<|im_start|>"), F.when(role != "", role).otherwise("unknown"), F.lit("\n"),
+                    plain(F.coalesce("text", F.lit(""))), F.lit("<|im_end|>\n"))
     lines = F.array_sort(F.collect_list(F.struct("position", turn.alias("line"))))
     return kept.groupBy("id").agg(F.count(F.lit(1)).alias("n_turns"), F.array_join(
         F.transform(lines, lambda x: x["line"]), "").alias("text")).withColumnRenamed("id", id_col)

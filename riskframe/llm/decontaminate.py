@@ -6,11 +6,12 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.llm.shared import corpus_table, free_name, saved
-from riskframe.llm.words import GOLDEN, SPACE, Words, hash_words, mix, slices, spread
+from riskframe.llm.words import GOLDEN, Words, hash_words, mix, slices, spread
 
 # Places of a passage that a seed reads; a changed word at any other place does not hide
 # the passage from it. Items of at least so many words are looked up by these seeds. In
@@ -29,8 +30,16 @@ FILTER_BITS = 22
 # Benchmark text that tasks hold at a time; more is compared in several passes.
 BLOCK_BYTES = 32 << 20
 
-BREAKS = SPACE.copy()
-BREAKS[:128] |= [not chr(i).isalnum() for i in range(128)]
+# What separates words, and the characters that are words of their own, because their
+# scripts are written without blanks.
+BETWEEN_WORDS = r"[^\p{L}\p{M}\p{N}]+"
+SINGLE_WORDS = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}])"
+
+
+def split_words(texts: pa.Array) -> Words:
+    """Hashes of all words of a batch, in any script."""
+    texts = pc.replace_substring_regex(texts, BETWEEN_WORDS, " ")
+    return hash_words(pc.replace_substring_regex(texts, SINGLE_WORDS, r" \1 "))
 
 
 def seed_hashes(words: np.ndarray, seed: str) -> np.ndarray:
@@ -45,7 +54,7 @@ class Benchmark:
     """Words and seed hashes of a block of benchmark items."""
 
     def __init__(self, ids: np.ndarray, texts: pa.Array):
-        words = hash_words(texts, separators=BREAKS)
+        words = split_words(texts)
         self.ids, self.words, self.first = ids, words.hashes, words.first
         size = np.diff(words.first)
         self.item = np.repeat(np.arange(len(ids)), size)
@@ -112,7 +121,7 @@ def _find(benchmark, text_col: str, item_col: str, matched_col: str
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, text_col, 2 << 20):
             best = list(zip(batch.column(matched_col).to_pylist(), batch.column(item_col).to_pylist()))
-            for text, item, agree in benchmark.value.leaks(hash_words(batch.column(text_col), separators=BREAKS)):
+            for text, item, agree in benchmark.value.leaks(split_words(batch.column(text_col))):
                 name = benchmark.value.ids[item]
                 if (agree, -name) > (best[text][0], -(best[text][1] or 0)):
                     best[text] = (agree, name)
@@ -130,7 +139,8 @@ def mark_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", it
     """All rows and columns of ``docs`` with ``item_id`` and ``matched_words``: the benchmark
     item found in the text (null if none) and how many words agree.
 
-    Words are runs of letters and digits, A-Z lower-cased. Seeds read some places of a
+    Words are runs of letters and digits, A-Z lower-cased; in scripts written without blanks
+    every character is one. Seeds read some places of a
     passage and ignore the others. Where test and training text share a seed, they
     are laid on each other there and compared word by word: a leak has ``WINDOW``
     consecutive words (the whole item, if shorter) of which 80% agree. So replaced words

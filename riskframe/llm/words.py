@@ -16,6 +16,9 @@ import pyarrow as pa
 
 SPACE = np.zeros(256, dtype=bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
+# White space and all other ASCII characters that are neither letters nor digits.
+BREAKS = SPACE.copy()
+BREAKS[:128] |= [not chr(i).isalnum() for i in range(128)]
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 # Odd 64-bit constants of a widely used integer mixer.
