@@ -14,7 +14,6 @@ import corpus_pipeline
 from riskframe.llm import (chat, decontaminate, exact_dedup, language_id, line_dedup, near_dedup, packing, shared,
                            token_counts, token_files, url_filter)
 from riskframe.llm.encode import encoder
-from riskframe.llm.words import hash_words
 
 DOC = "doc_id long, text string, lang string, source string, n_chars long"
 LONG = " ".join(f"word{i * i % 997}" for i in range(30_000))
