@@ -120,35 +120,27 @@ def write_feature_matrix(spark: SparkSession, tables_dir: str, preset: str = "sc
     """Build the matrix, write it (replacing an earlier run) clustered by key, and
     return the written table; later jobs read it instead of recomputing.
 
-    The joined matrix is computed exactly once: it is staged unpruned in the
-    shared folder, the sparse-column fit scans that columnar copy, and the
-    pruned projection of it is the final table.
+    The joined matrix is computed and written exactly once, with all columns. The
+    sparse-column fit scans that copy, and the names that stay are written beside it;
+    readers select them, so the others are never read.
     """
     fm = build_feature_matrix(spark, tables_dir, preset, threshold=None if preset != "script" else 0.5,
                               prune_matrix=False)
     path = matrix_path(spark, tables_dir, preset)
-    stage = path + "-stage"
-    write_table(fm.frame.repartition(col(KEY)).sortWithinPartitions(col(KEY)), stage)
-    staged = spark.read.parquet(stage)
-    if preset == "script":
-        staged = fit_sparse_pruner(staged, 0.5, keep=(KEY, LABEL)).apply(staged)
-    write_table(staged, path)
-    _remove_own_folder(spark, stage)
-    return spark.read.parquet(path)
-
-
-def _remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a staging folder this job wrote earlier in the same run."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.delete(hpath, True)
+    write_table(fm.frame.repartition(col(KEY)).sortWithinPartitions(col(KEY)), f"{path}/rows")
+    rows = spark.read.parquet(f"{path}/rows")
+    kept = fit_sparse_pruner(rows, 0.5, keep=(KEY, LABEL)).apply(rows).columns if preset == "script" else rows.columns
+    write_table(spark.createDataFrame([(kept,)], "names array<string>"), f"{path}/columns")
+    return rows.select(*[col(c) for c in kept])
 
 
 def load_or_build_matrix(spark: SparkSession, tables_dir: str, preset: str = "script") -> DataFrame:
     """The written matrix of a preset, built first when missing or when its write was stopped."""
-    found = read_written(spark, matrix_path(spark, tables_dir, preset))
-    return write_feature_matrix(spark, tables_dir, preset) if found is None else found
+    path = matrix_path(spark, tables_dir, preset)
+    rows, kept = (read_written(spark, f"{path}/{part}") for part in ("rows", "columns"))
+    if rows is None or kept is None:
+        return write_feature_matrix(spark, tables_dir, preset)
+    return rows.select(*[col(c) for c in kept.collect()[0]["names"]])
 
 
 def feature_matrix_script(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -64,6 +64,8 @@ def test_streams_start_anew_when_files_are_rewritten_or_gone(spark, odd_dir, tmp
 def test_matrix_is_built_again_after_a_stopped_write(spark, smallest_dir):
     built = load_or_build_matrix(spark, smallest_dir)
     rows, path = built.count(), matrix_path(spark, smallest_dir, "script").removeprefix("file:")
-    for name in os.listdir(path):
-        os.remove(f"{path}/{name}")
-    assert load_or_build_matrix(spark, smallest_dir).count() == rows
+    for part in ("rows", "columns"):
+        for name in os.listdir(f"{path}/{part}"):
+            os.remove(f"{path}/{part}/{name}")
+        again = load_or_build_matrix(spark, smallest_dir)
+        assert again.count() == rows and again.columns == built.columns

@@ -3,6 +3,7 @@ import tempfile
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from oracle import assert_matches_sql, duckdb_frame
 from riskframe.plans import ingest
@@ -71,3 +72,11 @@ def test_csv_null_tokens_become_null(spark):
     rows = read_declared(spark, d, "bureau_balance", "csv").collect()
     assert [x["STATUS"] for x in rows] == ["C", None, "XNA", None]
     assert rows[3]["SK_ID_BUREAU"] is None
+
+
+@pytest.mark.parametrize("text", ["5d", "7f", "0x10", "1_000", "1,5", "Infinity"])
+def test_csv_text_that_is_no_number_fails(spark, tmp_path, text):
+    from riskframe.sources import read_csv
+    (tmp_path / "t.csv").write_text(f'x\n-1.5e3\n.5\n"{text}"\n')
+    with pytest.raises(Exception, match="x is no double"):
+        read_csv(spark, str(tmp_path / "t.csv"), StructType([StructField("x", DoubleType())])).collect()
