@@ -128,12 +128,3 @@ def finite(c: Column | str) -> Column:
     """The value when it is a finite number, else NULL."""
     x = as_col(c).cast("double")
     return F.when(~F.isnan(x) & (F.abs(x) != F.lit(float("inf"))), x)
-
-
-def replace_infinite(c: Column | str, value=0.0, both_signs: bool = False) -> Column:
-    """Replace +inf (and -inf when asked) by a value."""
-    x = as_col(c)
-    cond = (x == F.lit(float("inf")))
-    if both_signs:
-        cond = cond | (x == F.lit(float("-inf")))
-    return F.when(cond, F.lit(value)).otherwise(x)

@@ -25,9 +25,6 @@ from riskframe.functions import col
 
 STATS = ("count", "mean", "max", "min", "sum", "var", "std", "median", "size")
 
-# Above this many distinct values a crosstab or vocabulary is refused: each value
-# becomes an expression of one plan.
-
 
 def is_numeric(dt: T.DataType) -> bool:
     return isinstance(dt, (T.NumericType, T.BooleanType))
@@ -101,18 +98,6 @@ def aggregate_spec(df: DataFrame, keys: Sequence[str], columns: Sequence[str],
     return df.where(_keys_present(keys)).groupBy(*[col(k) for k in keys]).agg(*exprs, *extra)
 
 
-def aggregate_numeric(df: DataFrame, keys: Sequence[str], stats: Sequence[str], prefix: str,
-                      exclude: Iterable[str] = (), extra: Sequence[Column] = ()) -> DataFrame:
-    """Every numeric column (except keys and ``exclude``) x statistics per key.
-
-    Names are ``<prefix>_<col>_<stat>`` in column-major order. Text columns are
-    skipped: only numbers can be averaged.
-    """
-    skip = set(exclude) | set(keys)
-    columns = numeric_columns(df, skip)
-    return aggregate_spec(df, keys, columns, stats, prefix, "_", "column", extra)
-
-
 def _keys_present(keys: Sequence[str]) -> Column:
     """Grouping drops rows whose key is NULL."""
     cond = F.lit(True)
@@ -173,15 +158,6 @@ def crosstab_long(df: DataFrame, key: str, column: str, values: Sequence | None
     return every.select(col(key), "value", F.coalesce(F.try_element_at("_found", F.col("value")), F.lit(0)).alias(name))
 
 
-def crosstab_wide(df: DataFrame, key: str, column: str, values: Sequence | None = None,
-                  suffix: str = "") -> DataFrame:
-    """Rows per key and value as one column per value (``pd.crosstab``), 0 where absent."""
-    if values is None:
-        values = distinct_values(df, column)
-    counts = category_counts(column, values, [f"{v}{suffix}" for v in values])
-    return df.where(col(key).isNotNull()).groupBy(col(key)).agg(*counts)
-
-
 def category_counts(column: str, values: Sequence, names: Sequence[str],
                     null_if_unseen: bool = False) -> list[Column]:
     """One count of matching rows per listed value of a column (0 where none match).
@@ -210,17 +186,6 @@ def attach_crosstab(df: DataFrame, key: str, column: str, suffix: str = "y",
     return df.join(table, on=key, how="left")
 
 
-def group_stats_over(df: DataFrame, keys: Sequence[str], spec: Sequence[tuple[str, str, str]]) -> DataFrame:
-    """Per-group statistics repeated on every detail row (a grouped transform).
-
-    ``spec`` lists ``(column, stat, output_name)``. Computed as a partial
-    aggregate joined back on the keys rather than an unordered window, so a
-    hot key is pre-aggregated before the shuffle and the join can be split by
-    adaptive skew handling instead of landing in a single task.
-    """
-    return transform_over(df, keys, [stat_expr(c, s).alias(n) for c, s, n in spec])
-
-
 def transform_over(df: DataFrame, keys: Sequence[str], exprs: Sequence[Column]) -> DataFrame:
     """Detail rows with named per-group aggregates of their group attached.
 

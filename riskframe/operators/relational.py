@@ -20,10 +20,6 @@ from riskframe.session import work_dir
 TEST_MARKER = 2
 
 
-def select_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    return df.select(*[col(c) for c in cols])
-
-
 def drop_columns(df: DataFrame, cols: Iterable[str], strict: bool = True) -> DataFrame:
     """Drop columns; unknown names raise unless ``strict`` is false."""
     cols = list(cols)
@@ -34,24 +30,11 @@ def drop_columns(df: DataFrame, cols: Iterable[str], strict: bool = True) -> Dat
     return df.drop(*[c for c in cols if c in df.columns])
 
 
-def rename_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
-    return df.withColumnsRenamed(mapping)
-
-
-def filter_equal(df: DataFrame, column: str, value) -> DataFrame:
-    return df.where(col(column) == F.lit(value))
-
-
 def exclude_value(df: DataFrame, column: str, value) -> DataFrame:
     """Remove rows equal to a value; NULL rows are kept."""
     return df.where(~col(column).eqNullSafe(F.lit(value)))
 
 
-def entity_lookup(df: DataFrame, key: str, value) -> DataFrame:
-    """All rows of one entity; the equality reaches the Parquet scan as a pushed filter."""
-    return df.where(col(key) == F.lit(value))
-
-
 def stack_train_test(train: DataFrame, test: DataFrame, label: str = "TARGET",
                      marker: int = TEST_MARKER) -> DataFrame:
     """Union by column name with the test rows labelled ``marker``; missing columns are NULL."""
@@ -60,11 +43,6 @@ def stack_train_test(train: DataFrame, test: DataFrame, label: str = "TARGET",
     return train.unionByName(tagged, allowMissingColumns=True)
 
 
-def split_labeled(df: DataFrame, label: str = "TARGET", marker: int = TEST_MARKER) -> tuple[DataFrame, DataFrame]:
-    """Undo :func:`stack_train_test`: labelled rows, and marked rows without the label."""
-    return df.where(col(label) != F.lit(marker)), df.where(col(label) == F.lit(marker)).drop(label)
-
-
 def attach(base: DataFrame, features: DataFrame, key: str = "SK_ID_CURR") -> DataFrame:
     """Left join a block that is unique on ``key``; row count and NULLs for no match kept."""
     return base.join(features, on=key, how="left")

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riskframe.functions import DAYS_SENTINEL, col, days_to_years, finite, flag_sum
+from riskframe.functions import DAYS_SENTINEL, col, days_to_years, flag_sum
 from riskframe.operators import profile
-from riskframe.operators.aggregate import numeric_columns, string_columns
+from riskframe.operators.aggregate import string_columns
 from riskframe.operators.clean import null_shares
 from riskframe.operators.relational import extremes, stack_train_test
 from riskframe.plans.applications import CONTACT_FLAGS, KEY, LABEL
@@ -419,11 +419,3 @@ SELECT '{f.name}' AS column_name,
 
 
 TRAIN_TEST_DRIFT_SQL = _train_test_drift_sql()
-
-
-def numeric_training_columns(spark: SparkSession, tables_dir: str) -> list[str]:
-    return numeric_columns(_train(spark, tables_dir), (KEY, LABEL))
-
-
-def finite_columns(df: DataFrame, columns) -> DataFrame:
-    return df.select(*[finite(c).alias(c) for c in columns])
