@@ -34,7 +34,7 @@ TWO_63 = float(2 ** 63)
 CURVE_BITS = 20
 
 
-def _uniform(seed: int, stream: int, idx) -> F.Column:
+def uniform(seed: int, stream: int, idx) -> F.Column:
     """A reproducible number in [0, 1) from the row number, per seed and stream."""
     h = F.xxhash64(F.lit(seed), F.lit(stream), idx)
     return (F.abs(h.cast("double")) / F.lit(TWO_63))
@@ -143,8 +143,8 @@ def smote(df: DataFrame, label: str, features: Sequence[str], order_key: str, k:
     table = points.join(nearest_neighbours(points, d, k), [f"x{i}" for i in range(d)])
     idx = F.col("id")
     picks = spark.range(n_new).select(
-        F.least(F.floor(_uniform(seed, 1, idx) * n_min), F.lit(n_min - 1)).cast("long").alias("rid"),
-        _uniform(seed, 2, idx).alias("_j"), _uniform(seed, 3, idx).alias("u"))
+        F.least(F.floor(uniform(seed, 1, idx) * n_min), F.lit(n_min - 1)).cast("long").alias("rid"),
+        uniform(seed, 2, idx).alias("_j"), uniform(seed, 3, idx).alias("u"))
     joined = picks.join(table, "rid")
     j = (F.floor(F.col("_j") * F.size("nbrs")).cast("int") + 1)
     nb = F.element_at(F.col("nbrs"), j)
