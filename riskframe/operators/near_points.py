@@ -24,7 +24,7 @@ SAMPLE_ROWS, ROWS_A_CUT = 50_000, 32
 BLOCK_ROWS = 512
 
 
-def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
+def matrix_of(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     """Equally long arrays as the rows of a matrix."""
     chunks = column.chunks if isinstance(column, pa.ChunkedArray) else [column]
     return np.concatenate([c.flatten().to_numpy(zero_copy_only=False) for c in chunks]).reshape(len(column), -1)
@@ -36,7 +36,7 @@ def _project(directions: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Ite
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                places = (_matrix(batch.column("v")) @ directions).astype(np.float32)
+                places = (matrix_of(batch.column("v")) @ directions).astype(np.float32)
                 ends = np.arange(0, places.size + 1, places.shape[1], dtype=np.int32)
                 yield pa.record_batch({"id": batch.column("id"), "v": batch.column("v"),
                                        "places": pa.ListArray.from_arrays(pa.array(ends), pa.array(places.reshape(-1)))})
@@ -70,7 +70,7 @@ def _route(trees: list[list[np.ndarray]], depth: int) -> Callable[[Iterator[pa.R
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                places, ids = _matrix(batch.column("places")), batch.column("id").to_numpy()
+                places, ids = matrix_of(batch.column("places")), batch.column("id").to_numpy()
                 leaves = np.stack([(t << depth) + _descend(places[:, t * depth:(t + 1) * depth], ids, cuts)
                                    for t, cuts in enumerate(trees)], axis=1)
                 ends = np.arange(0, leaves.size + 1, len(trees), dtype=np.int32)
@@ -85,7 +85,7 @@ def _search(k: int) -> Callable[[pa.Table], pa.Table]:
 
     def run(leaf: pa.Table) -> pa.Table:
         leaf = leaf.sort_by("id")
-        ids, x = leaf["id"].to_numpy(), _matrix(leaf["v"])
+        ids, x = leaf["id"].to_numpy(), matrix_of(leaf["v"])
         n, found = len(ids), [(np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64), np.zeros(0))]
         # Products of centred rows rank the others quickly; the best few are measured exactly.
         centred = x - x.mean(axis=0)
@@ -124,7 +124,7 @@ def near_points(points: DataFrame, n_points: int, k: int = 5, leaf_rows: int = L
         # Which rows are sampled depends on their ids only, so a rerun grows the same trees.
         share = int(min(1.0, SAMPLE_ROWS / n_points) * (1 << 30))
         sample = placed.where(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < share).select("id", "places").toArrow().sort_by("id")
-        places, ids = _matrix(sample["places"]), sample["id"].to_numpy()
+        places, ids = matrix_of(sample["places"]), sample["id"].to_numpy()
         grown = [_grow(places[:, t * depth:(t + 1) * depth], ids, depth) for t in range(trees)]
         leaves = placed.mapInArrow(_route(grown, depth), "id long, v array<double>, leaves array<long>").select(
             "id", "v", F.explode("leaves").alias("leaf"))

@@ -1,5 +1,5 @@
 """Profiling: column kinds, value counts, null reports, summaries, histograms
-and correlations.
+and correlations with a label.
 
 Each profile is computed on the executors and only its small result is
 returned: one aggregate per table however many columns it has (columns are
@@ -10,8 +10,6 @@ from __future__ import annotations
 
 from typing import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -213,80 +211,6 @@ def _clamp_unit(r):
     return F.when(r > 1.0, F.lit(1.0)).when(r < -1.0, F.lit(-1.0)).otherwise(r)
 
 
-def _moment_rows(columns: Sequence[str], shifts: np.ndarray):
-    """Per-partition pairwise moments of centred columns, emitted as long rows.
-
-    For the pair (a, b) every sum runs over rows where both are present:
-    ``n``, sum and sum of squares of a, sum of a*b, and the min and max of a
-    (to tell a column that is constant over those rows).
-    """
-    k = len(columns)
-    names = list(columns)
-
-    def run(batches):
-        n = np.zeros((k, k))
-        sa = np.zeros((k, k))
-        saa = np.zeros((k, k))
-        sab = np.zeros((k, k))
-        lo = np.full((k, k), np.inf)
-        hi = np.full((k, k), -np.inf)
-        for pdf in batches:
-            x = pdf[names].to_numpy(dtype="float64", na_value=np.nan) - shifts
-            m = np.isfinite(x)
-            mf = m.astype("float64")
-            x0 = np.where(m, x, 0.0)
-            n += mf.T @ mf
-            sa += x0.T @ mf
-            saa += (x0 * x0).T @ mf
-            sab += x0.T @ x0
-            x_lo = np.where(m, x, np.inf)
-            x_hi = np.where(m, x, -np.inf)
-            for b in range(k):
-                rows = m[:, b]
-                if rows.any():
-                    lo[:, b] = np.minimum(lo[:, b], x_lo[rows].min(axis=0))
-                    hi[:, b] = np.maximum(hi[:, b], x_hi[rows].max(axis=0))
-        ia, ib = np.meshgrid(np.arange(k), np.arange(k), indexing="ij")
-        yield pd.DataFrame({"a": ia.ravel().astype("int32"), "b": ib.ravel().astype("int32"),
-                            "n": n.ravel(), "sa": sa.ravel(), "saa": saa.ravel(), "sab": sab.ravel(),
-                            "lo": lo.ravel(), "hi": hi.ravel()})
-    return run
-
-
-def correlation_matrix(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Pairwise-complete Pearson correlation of every ordered column pair, diagonal included.
-
-    One aggregate finds per-column means (used as shifts for numerical
-    stability); each partition then accumulates masked moment matrices with
-    NumPy (``mapInPandas``), and Spark sums them by pair. The work is one
-    pass over the rows whatever the number of pairs. r is NULL below two
-    complete rows or when either column is constant over them.
-    """
-    columns = list(columns) if columns is not None else numeric_columns(df)
-    k = len(columns)
-    means = df.agg(*[F.avg(finite(c)).alias(f"m{i}") for i, c in enumerate(columns)]).collect()[0]
-    shifts = np.array([means[f"m{i}"] if means[f"m{i}"] is not None else 0.0 for i in range(k)])
-    data = df.select(*[finite(c).alias(c) for c in columns])
-    schema = "a int, b int, n double, sa double, saa double, sab double, lo double, hi double"
-    parts = data.mapInPandas(_moment_rows(columns, shifts), schema)
-    sums = parts.groupBy("a", "b").agg(*[F.sum(c).alias(c) for c in ("n", "sa", "saa", "sab")],
-                                       F.min("lo").alias("lo"), F.max("hi").alias("hi"))
-    # Moments of b over rows where a is present come from the transposed pair.
-    t = sums.select(F.col("a").alias("b"), F.col("b").alias("a"), F.col("sa").alias("sb"),
-                    F.col("saa").alias("sbb"), F.col("lo").alias("lo_b"), F.col("hi").alias("hi_b"))
-    joined = sums.join(t, ["a", "b"])
-    n = F.col("n")
-    cov = F.col("sab") - F.col("sa") * F.col("sb") / n
-    va = F.col("saa") - F.col("sa") * F.col("sa") / n
-    vb = F.col("sbb") - F.col("sb") * F.col("sb") / n
-    constant = (F.col("lo") >= F.col("hi")) | (F.col("lo_b") >= F.col("hi_b"))
-    r = F.when((n >= 2) & ~constant, F.try_divide(cov, F.sqrt(F.greatest(va, F.lit(0.0)) * F.greatest(vb, F.lit(0.0)))))
-    names = F.array(*[F.lit(c) for c in columns])
-    return joined.select(F.element_at(names, F.col("a") + 1).alias("col_a"),
-                         F.element_at(names, F.col("b") + 1).alias("col_b"),
-                         _clamp_unit(r).alias("r"))
-
-
 def drift(train: DataFrame, test: DataFrame, columns: Sequence[str]) -> DataFrame:
     """How far two tables differ in each column: ``(column_name, train_null_share,
     test_null_share, distance)``, the distance running from 0 (same distribution of non-null

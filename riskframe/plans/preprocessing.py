@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskframe.functions import col
-from riskframe.operators import profile
 from riskframe.operators.aggregate import numeric_columns, string_columns
 from riskframe.operators.clean import (
     fit_means,
@@ -20,6 +19,7 @@ from riskframe.operators.clean import (
     fit_standard_scaler,
     median_frame,
 )
+from riskframe.operators.correlation import correlations
 from riskframe.operators.relational import exclude_value, stack_train_test
 from riskframe.operators.split import holdout_flag, stratified_flag
 from riskframe.plans.applications import KEY, LABEL
@@ -118,16 +118,10 @@ FROM application_train, s
 def collinear_columns(df: DataFrame, columns: list[str], threshold: float = 0.95) -> DataFrame:
     """Columns whose |r| with any earlier column exceeds the threshold, each with the
     earliest such partner (partners may themselves be dropped)."""
-    pos = {c: i for i, c in enumerate(columns)}
-    corr = profile.correlation_matrix(df, columns)
-    order = F.create_map(*[x for c in columns for x in (F.lit(c), F.lit(pos[c]))])
-    pairs = (corr.where(F.col("r").isNotNull() & (F.abs("r") > F.lit(threshold)))
-             .select(F.col("col_a").alias("partner"), F.col("col_b").alias("column_name"),
-                     F.abs("r").alias("abs_r"), order[F.col("col_a")].alias("pa"),
-                     order[F.col("col_b")].alias("pb"))
-             .where(F.col("pa") < F.col("pb")))
-    first = pairs.groupBy("column_name").agg(F.min(F.struct("pa", "partner", "abs_r")).alias("m"))
-    return first.select("column_name", F.col("m.partner").alias("partner"), F.col("m.abs_r").alias("abs_r"))
+    near = correlations(df, columns).where((F.col("a") < F.col("b")) & (F.abs("r") > threshold))
+    names = F.array(*[F.lit(c) for c in columns])
+    first = near.groupBy("b").agg(F.min(F.struct("a", F.abs("r").alias("abs_r"))).alias("m"))
+    return first.select(names[F.col("b")].alias("column_name"), names[F.col("m.a")].alias("partner"), F.col("m.abs_r").alias("abs_r"))
 
 
 def drop_collinear(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskframe.functions import DAYS_SENTINEL, col, days_to_years, flag_sum
-from riskframe.operators import profile
+from riskframe.operators import correlation, profile
 from riskframe.operators.aggregate import string_columns
 from riskframe.operators.clean import null_shares
 from riskframe.operators.relational import extremes, stack_train_test
@@ -342,7 +342,7 @@ TARGET_CORRELATION_SQL = _target_correlation_sql()
 def correlation_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pearson correlation of every ordered pair of numeric training columns,
     pairwise-complete, diagonal included (one pass of moment matrices)."""
-    return profile.correlation_matrix(_train(spark, tables_dir))
+    return correlation.correlation_matrix(_train(spark, tables_dir))
 
 
 def _correlation_matrix_sql() -> str:
