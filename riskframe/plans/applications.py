@@ -25,8 +25,10 @@ from riskframe.functions import (
 )
 from riskframe.operators.aggregate import string_columns
 from riskframe.operators.clean import fit_one_hot, fit_sparse_pruner, vocabulary_frame
+from riskframe.operators.indicators import number_values, set_positions
 from riskframe.operators.relational import exclude_value, stack_train_test
-from riskframe.sources import read_table
+from riskframe.session import data_tag, work_path
+from riskframe.sources import read_table, write_table
 
 KEY = "SK_ID_CURR"
 LABEL = "TARGET"
@@ -251,3 +253,20 @@ SELECT *, COUNT(*) OVER (PARTITION BY lower(output_column)) > 1 AS clash FROM co
 
 
 ONE_HOT_VOCABULARY_SQL = _one_hot_vocabulary_sql()
+
+
+# --------------------------------------------------------------------------- indicators by position
+
+def indicator_values_path(spark: SparkSession, tables_dir: str) -> str:
+    """Where the columns and values behind the positions are written."""
+    return work_path(spark, "indicator_values", data_tag(spark, tables_dir))
+
+
+def application_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One-hot encode every text column of all applications, whatever the number of values:
+    per applicant the sorted ``positions`` of the indicators that are 1. What each position
+    stands for is written to ``indicator_values_path``."""
+    stack = stacked_applications(spark, tables_dir)
+    columns = string_columns(stack)
+    write_table(number_values(stack, columns), indicator_values_path(spark, tables_dir))
+    return set_positions(stack, KEY, columns, spark.read.parquet(indicator_values_path(spark, tables_dir)))
