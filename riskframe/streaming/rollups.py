@@ -1,7 +1,7 @@
 """Per-key roll-ups kept up to date while history rows arrive as a stream.
 
-Rows are read with Structured Streaming from Parquet files (one file per
-micro-batch, oldest first), aggregated per key in Spark's fault-tolerant state
+Rows are read with Structured Streaming from Parquet files (up to ``BATCH_BYTES`` per
+micro-batch, oldest files first), aggregated per key in Spark's fault-tolerant state
 store, and written with ``foreachBatch``: each micro-batch logs the new values of
 the keys it changed under ``epoch=<batch id>``. When all files there are have been
 read, the latest values become the stored table, one row per key. Because the sink
@@ -30,6 +30,8 @@ from riskframe.sources import nan_to_null, read_written, schema_of, table_path,
 from riskframe.streaming.file_totals import file_totals
 
 EPOCH = "epoch"
+# Every micro-batch reports on all partitions of the state, so small files are taken together.
+BATCH_BYTES = 1 << 30
 
 
 def _change_writer(log: str):
@@ -74,7 +76,7 @@ def latest_rows(spark: SparkSession, changes: str, key: str) -> DataFrame:
 
 
 def run_rollup(spark: SparkSession, source: str, schema, key: str, aggs: Sequence[Column],
-               finish: Sequence[Column], out_dir: str, files_per_batch: int = 1) -> DataFrame:
+               finish: Sequence[Column], out_dir: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Stream ``source`` to completion (all files available now) into the keyed table
     under ``out_dir`` and return that table.
 
@@ -82,7 +84,7 @@ def run_rollup(spark: SparkSession, source: str, schema, key: str, aggs: Sequenc
     computed from them. Calling again resumes from the checkpoint.
     """
     state = fitting_state(spark, source, out_dir)
-    stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    stream = (spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
               .parquet(source))
     stream = nan_to_null(stream)
     rolled = stream.where(col(key).isNotNull()).groupBy(key).agg(*aggs).select(key, *finish)

@@ -46,6 +46,15 @@ def test_restart_between_files_neither_loses_nor_double_counts(spark, odd_dir):
     assert replaced == sum(c.num_rows - c["SK_ID_CURR"].null_count for c in kept)
 
 
+def test_small_files_share_a_batch(spark, tmp_path):
+    rows = spark.createDataFrame([(i % 3, 5, 5.0, 4.0) for i in range(12)],
+                                 "SK_ID_CURR long, SK_ID_PREV long, AMT_INSTALMENT double, AMT_PAYMENT double")
+    rows.repartition(4).write.parquet(f"{tmp_path}/source")
+    got = r.instalment_totals(spark, f"{tmp_path}/source", f"{tmp_path}/out").collect()
+    assert sorted((x["SK_ID_CURR"], x["n_rows"]) for x in got) == [(0, 4), (1, 4), (2, 4)]
+    assert os.listdir(f"{tmp_path}/out/state-0/changes") == ["epoch=0"]
+
+
 def test_load_raw_tables_counts_and_quarantine(spark, odd_dir):
     got = ingest.load_raw_tables(spark, odd_dir)
     assert_matches_sql(got, ingest.LOAD_RAW_TABLES_SQL, odd_dir, ["table_name"])
