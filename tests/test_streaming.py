@@ -53,6 +53,11 @@ def test_small_files_share_a_batch(spark, tmp_path):
     got = r.instalment_totals(spark, f"{tmp_path}/source", f"{tmp_path}/out").collect()
     assert sorted((x["SK_ID_CURR"], x["n_rows"]) for x in got) == [(0, 4), (1, 4), (2, 4)]
     assert os.listdir(f"{tmp_path}/out/state-0/changes") == ["epoch=0"]
+    months = spark.createDataFrame([(i % 3, -i, "1" if i < 3 else "C") for i in range(12)], "SK_ID_BUREAU long, MONTHS_BALANCE long, STATUS string")
+    months.repartition(4).write.parquet(f"{tmp_path}/months")
+    got = r.loan_month_counts(spark, f"{tmp_path}/months", f"{tmp_path}/loans").collect()
+    assert sorted((x["SK_ID_BUREAU"], x["tot_count"], x["late_count"]) for x in got) == [(0, 4, 1), (1, 4, 1), (2, 4, 1)]
+    assert os.listdir(f"{tmp_path}/loans/state-0/changes") == ["epoch=0"]
 
 
 def test_load_raw_tables_counts_and_quarantine(spark, odd_dir):
