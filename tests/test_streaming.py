@@ -58,6 +58,11 @@ def test_small_files_share_a_batch(spark, tmp_path):
     got = r.loan_month_counts(spark, f"{tmp_path}/months", f"{tmp_path}/loans").collect()
     assert sorted((x["SK_ID_BUREAU"], x["tot_count"], x["late_count"]) for x in got) == [(0, 4, 1), (1, 4, 1), (2, 4, 1)]
     assert os.listdir(f"{tmp_path}/loans/state-0/changes") == ["epoch=0"]
+    balances = spark.createDataFrame([(i % 3, -i, i, 0) for i in range(12)], "SK_ID_CURR long, MONTHS_BALANCE long, SK_DPD long, SK_DPD_DEF long")
+    balances.repartition(4).write.parquet(f"{tmp_path}/balances")
+    got = r.cash_loan_maxima(spark, f"{tmp_path}/balances", f"{tmp_path}/cash").collect()
+    assert sorted((x["SK_ID_CURR"], x["POS_MONTHS_BALANCE_max"], x["POS_SK_DPD_max"]) for x in got) == [(0, 0, 9), (1, -1, 10), (2, -2, 11)]
+    assert os.listdir(f"{tmp_path}/cash/state-0/changes") == ["epoch=0"]
 
 
 def test_load_raw_tables_counts_and_quarantine(spark, odd_dir):
