@@ -3,6 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
+from riskframe.llm import toxicity
 from riskframe.llm.toxicity import best_cut, document_toxicity, score_toxicity
 
 WORDS = ["stone", "river", "glass", "under", "walked", "seven", "green", "early", "paper", "night", "over", "sugar"]
@@ -33,6 +34,17 @@ def test_odd_rows_and_columns(spark):
     assert len({r.score_ for r in rows if not (r.text or "").strip()}) == 1
 
 
+def test_every_labelled_text_teaches(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "TEXTS_A_TASK", 100)
+    # "snarf", made up, is only in toxic texts of 20,000 characters among many short texts.
+    known = [(i, t, y) for i, (t, y) in enumerate(texts(600, 2))] + [(600 + i, "stone river glass " * 1200 + "snarf", 1) for i in range(12)]
+    docs = spark.createDataFrame([(i, t, "en") for i, t, _ in known], "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, y) for i, _, y in known], "doc_id long, toxic int")
+    new = spark.createDataFrame([(1, "paper snarf night"), (2, "paper blorg night"), (3, "paper over night")], "doc_id long, text string")
+    got = score_toxicity(docs.select("doc_id", "text").union(new.withColumn("doc_id", F.col("doc_id") + 10_000)), labels, docs)
+    assert {r.doc_id: r.predicted for r in got.where("doc_id > 10000").collect()} == {10_001: 1, 10_002: 1, 10_003: 0}
+
+
 def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "one text", "en"), (2, None, None)], "doc_id long, text string, lang string")
     labels = spark.createDataFrame([(1, 0)], "doc_id long, toxic int")
