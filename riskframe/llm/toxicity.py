@@ -231,6 +231,8 @@ def _fit(texts: DataFrame) -> tuple[Network, dict[str, float]] | None:
         return None
     apart = len(sizes) == 4  # with too few texts, all serve both purposes
     lessons, for_cuts = (texts.where("not part"), texts.where("part")) if apart else (texts, texts)
+    # Every task sends its changes to the whole network, so small partitions learn together.
+    lessons = lessons.coalesce(sum(sizes.values()) // TEXTS_A_TASK + 1)
     n = [sum(c for (cut, label), c in sizes.items() if label == y and not (apart and cut)) for y in (0, 1)]
     weights = np.array([0.5 * sum(n) / k for k in n])
     net = Network.new(np.random.default_rng(1))
@@ -252,7 +254,7 @@ def _fit(texts: DataFrame) -> tuple[Network, dict[str, float]] | None:
             return now - start
 
         state = state + _merged(lessons, work, mean=True)
-        shared.unpersist()
+        shared.destroy()
     net = Network(**_unflat(state, shapes)[0])
     shared = spark.sparkContext.broadcast(net)
 
@@ -268,6 +270,7 @@ def _fit(texts: DataFrame) -> tuple[Network, dict[str, float]] | None:
 
     counts = for_cuts.mapInArrow(logits, "lang string, label int, z int").groupBy("lang", "label", "z").count().toPandas()
     texts.unpersist()
+    shared.destroy()
 
     def cut(rows) -> float:
         return best_cut(rows["z"].to_numpy() / STEPS, rows["label"].to_numpy(), rows["count"].to_numpy())

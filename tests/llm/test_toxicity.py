@@ -45,6 +45,19 @@ def test_every_labelled_text_teaches(spark, monkeypatch):
     assert {r.doc_id: r.predicted for r in got.where("doc_id > 10000").collect()} == {10_001: 1, 10_002: 1, 10_003: 0}
 
 
+def test_small_partitions_learn_together(spark, monkeypatch):
+    tasks, merged = [], toxicity._merged
+
+    def counted(lessons, *args, **kwargs):
+        tasks.append(lessons.rdd.getNumPartitions())
+        return merged(lessons, *args, **kwargs)
+
+    monkeypatch.setattr(toxicity, "_merged", counted)
+    known = [(i, t, y, "en") for i, (t, y) in enumerate(texts(300, 3))]
+    assert toxicity._fit(spark.createDataFrame(known, "id long, text string, label int, lang string").repartition(40))
+    assert set(tasks) == {1}
+
+
 def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "one text", "en"), (2, None, None)], "doc_id long, text string, lang string")
     labels = spark.createDataFrame([(1, 0)], "doc_id long, toxic int")
