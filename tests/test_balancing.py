@@ -1,9 +1,12 @@
 """Neighbours over hundreds of features, and the balanced training table."""
 
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from riskframe.operators.near_points import near_points
+from riskframe.operators.near_points import _search, near_points
 from riskframe.plans import balancing as b
 from riskframe.plans.matrix_exports import filled_matrix
 from riskframe.plans.matrix import load_or_build_matrix
@@ -78,3 +81,14 @@ def test_balanced_table(spark, sf_dir):
 def test_nothing_to_balance(spark):
     one = points_of(spark, np.ones((1, 3)))
     assert b.draw_origins(one, 1, 10).collect() == [] and b.draw_origins(one, 5, 0).collect() == []
+
+
+def test_a_leaf_needs_a_few_times_its_own_size():
+    x = np.random.default_rng(2).normal(size=(8000, 60))
+    ends = pa.array(np.arange(0, x.size + 1, 60, dtype=np.int32))
+    leaf = pa.table({"id": pa.array(np.arange(8000)[::-1]), "v": pa.ListArray.from_arrays(ends, pa.array(x.reshape(-1)))})
+    tracemalloc.start()
+    found = _search(5)(leaf)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found.num_rows == 40_000 and peak < 8 * x.nbytes
