@@ -68,7 +68,8 @@ def best_splits(rows: DataFrame, node: Column, features: Sequence[str], rate: fl
     of_slot = counts.groupBy("slot").agg(F.sum("n").alias("all_n"), F.sum("d").alias("all_d"),
                                          F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("null_n"),
                                          F.sum(F.when(F.col("value").isNull(), F.col("d")).otherwise(0)).alias("null_d"))
-    found = counts.where("value is not null").join(of_slot, "slot")
+    # One row per node and feature, so the counts stay where they are.
+    found = counts.where("value is not null").join(F.broadcast(of_slot), "slot")
     sides = F.explode(F.array(F.lit(True), F.lit(False))).alias("nulls_left")
     cut = found.select("slot", "value", "all_n", "all_d", "null_n", "null_d", (F.col("n_before") + F.col("n")).alias("n"),
                        (F.col("d_before") + F.col("d")).alias("d"), sides)

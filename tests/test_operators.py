@@ -9,7 +9,7 @@ from riskframe.operators.aggregate import (
 )
 from riskframe.operators.clean import log1p_columns
 from riskframe.operators.profile import grouped_summary
-from riskframe.operators.relational import align_stats, distinct_keys, sort_rows
+from riskframe.operators.relational import align_stats, distinct_keys, running_totals, sort_rows
 
 
 @pytest.fixture(scope="module")
@@ -100,3 +100,20 @@ def test_exact_quantiles_match_numpy_across_partitions(spark):
                     assert (g, c, p) not in got
                 else:
                     assert got[(g, c, p)] == pytest.approx(np.percentile(vals, p * 100), rel=1e-12, abs=1e-12)
+
+
+def test_running_totals_sort_the_rows_once(spark):
+    rows = [(g, float(v), v % 7, v / 4) for g in ("a", "b") for v in range(40)] + [("c", None, 5, 0.5), ("c", 1.0, 2, 0.25)]
+    df = spark.createDataFrame(rows, "g string, v double, n long, x double")
+    batch = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(batch)
+    spark.conf.set(batch, "3")
+    try:
+        got = running_totals(df, "g", "v", ["n", "x"])
+        found = {(r.g, r.v): (r.n_before, r.x_before) for r in got.collect()}
+    finally:
+        spark.conf.set(batch, before)
+    low = {row: float("-inf") if row[1] is None else row[1] for row in rows}
+    assert found == {r[:2]: tuple(sum(o[k] for o in rows if o[0] == r[0] and low[o] < low[r]) for k in (2, 3)) for r in rows}
+    # Only the offsets, a row per partition and group, go through a window.
+    assert got._jdf.queryExecution().optimizedPlan().toString().count("Window [") == 1
