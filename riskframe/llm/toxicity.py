@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
-from riskframe.llm.language_id import identify_language, in_held_out_fold, language_models
+from riskframe.llm.language_id import in_held_out_fold, language_models, language_pass
 from riskframe.llm.shared import corpus_table, free_name, prefilter
 from riskframe.llm.words import BREAKS, hash_spans, slices, word_spans
 
@@ -177,10 +177,11 @@ def _labelled(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Texts as the two embedding rows of every word."""
+    kept = ["id", "label", "lang", "part"]
     for batch in slices(batches, "text", 2 << 20):
         rows, first = embedding_rows(batch.column("text"))
         words = [pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(r, pa.int32())) for r in rows]
-        yield pa.record_batch([*batch.drop_columns(["text"]).columns, *words], names=["id", "label", "lang", "part", "words", "stems"])
+        yield pa.record_batch([*batch.select(kept).columns, *words], names=[*kept, "words", "stems"])
 
 
 def _texts_of(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -218,13 +219,15 @@ def _merged(texts: DataFrame, work: Callable[[pa.Table], np.ndarray], mean: bool
     return np.concatenate([np.frombuffer(r["numbers"], dtype=np.float32) for r in sorted(pieces, key=lambda r: r["piece"])])
 
 
-def _fit(texts: DataFrame) -> tuple[Network, dict[str, float]] | None:
+def _fit(texts: DataFrame, tell: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]] = iter
+         ) -> tuple[Network, dict[str, float]] | None:
     """The network and the threshold of each language (of others under the empty name), learned
-    from all ``texts`` (``id``, ``text``, ``label``, ``lang``); nothing while a label has no text."""
+    from all ``texts`` (``id``, ``text``, ``label``, ``lang``); nothing while a label has no text.
+    ``tell`` may add ``lang`` on the way."""
     spark = texts.sparkSession
-    part = (F.pmod(F.xxhash64("id"), F.lit(5)) == 4).alias("part")
-    texts = texts.select("id", "text", "label", "lang", part).mapInArrow(
-        _encode, StructType([texts.schema["id"], *StructType.fromDDL("label int, lang string, part boolean, words array<int>, stems array<int>")])).persist()
+    texts = texts.withColumn("part", F.pmod(F.xxhash64("id"), F.lit(5)) == 4).mapInArrow(
+        lambda batches: _encode(tell(batches)),
+        StructType([texts.schema["id"], *StructType.fromDDL("label int, lang string, part boolean, words array<int>, stems array<int>")])).persist()
     sizes = {(r["part"], r["label"]): r["count"] for r in texts.groupBy("part", "label").count().collect()}
     if len({label for _, label in sizes}) < 2:
         texts.unpersist()
@@ -282,14 +285,14 @@ def _fit(texts: DataFrame) -> tuple[Network, dict[str, float]] | None:
     return net, cuts
 
 
-def _score(model, text: str, lang: str, added: list[str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _score(model, text: str, lang: str, clear: str, added: list[str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         net, cuts = model.value
         for batch in slices(batches, text, 2 << 20):
             cut = np.array([cuts.get(name, cuts[""]) for name in batch.column(lang).to_pylist()])
             z = net.logits(*embedding_rows(batch.column(text))) - cut + np.log(THRESHOLD / (1 - THRESHOLD))
             score = 1 / (1 + np.exp(-np.clip(z, -30, 30)))
-            kept = batch.drop_columns([lang])
+            kept = batch.drop_columns([lang, clear])
             yield pa.record_batch([*kept.columns, pa.array(score, pa.float64()), pa.array((score >= THRESHOLD).astype(np.int32))],
                                   names=[*kept.schema.names, *added])
 
@@ -314,15 +317,15 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, languages: DataFrame, id_
     models = language_models(languages, id_col, text_col, lang_col)
     texts = _labelled(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")),
                       labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")))
-    spoken = identify_language(texts, models, "id").select("id", "text", "label", F.col("lang_pred").alias("lang"))
-    score, predicted, lang = (free_name(docs, n) for n in ("score", "predicted", "lang_pred"))
-    fitted = _fit(spoken)
+    score, predicted, lang, clear = (free_name(docs, n) for n in ("score", "predicted", "lang_pred", "_clear"))
+    fitted = _fit(*language_pass(texts, models, "text", ["lang", "clear"]))
     if not fitted:
         return docs.withColumn(score, F.lit(0.0)).withColumn(predicted, F.lit(0))
     model = spark.sparkContext.broadcast(fitted)
-    known = identify_language(docs, models, id_col, text_col).select(*docs.columns, lang)
+    known, tell = language_pass(docs, models, text_col, [lang, clear])
+    find = _score(model, text_col, lang, clear, [score, predicted])
     schema = StructType([*docs.schema.fields, StructField(score, DoubleType()), StructField(predicted, IntegerType())])
-    return known.mapInArrow(_score(model, text_col, lang, [score, predicted]), schema)
+    return known.mapInArrow(lambda batches: find(tell(batches)), schema)
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:

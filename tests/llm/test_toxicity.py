@@ -58,6 +58,13 @@ def test_small_partitions_learn_together(spark, monkeypatch):
     assert set(tasks) == {1}
 
 
+def test_languages_and_scores_share_a_pass(spark):
+    known = [(i, t, y, "en") for i, (t, y) in enumerate(texts(300, 4))]
+    docs = spark.createDataFrame(known, "doc_id long, text string, toxic int, lang string")
+    plan = score_toxicity(docs.select("doc_id", "text"), docs, docs)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("MapInArrow") == 1
+
+
 def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "one text", "en"), (2, None, None)], "doc_id long, text string, lang string")
     labels = spark.createDataFrame([(1, 0)], "doc_id long, toxic int")
