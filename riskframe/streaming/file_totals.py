@@ -62,5 +62,6 @@ def file_totals(spark: SparkSession, source: str, schema: StructType, key: str,
     every = parts[0]
     for p in parts[1:]:
         every = every.unionByName(p)
-    present = every.join(now.select(VERSION), VERSION, "left_semi").where(col(key).isNotNull())
+    # Only file names are sent out: shuffled by version, all sums of a file would meet in one task.
+    present = every.join(F.broadcast(now.select(VERSION)), VERSION, "left_semi").where(col(key).isNotNull())
     return present.groupBy(key).agg(*[F.sum(name).alias(name) for name in sums])

@@ -47,6 +47,17 @@ def test_totals_follow_every_change(spark, odd_dir, tmp_path):
     assert set(os.listdir(out)) == before                                      # nothing new, nothing read
 
 
+def test_sums_of_a_file_are_not_gathered_in_one_task(spark, odd_dir, tmp_path):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as if the files were large
+    try:
+        got = r.payment_totals(spark, os.path.join(odd_dir, "installments_payments.parquet"), str(tmp_path / "out"))
+        plan = got._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "hashpartitioning(SK_ID_CURR" in plan and "hashpartitioning(_version" not in plan
+
+
 def test_streams_start_anew_when_files_are_rewritten_or_gone(spark, odd_dir, tmp_path):
     source, out = str(tmp_path / "in"), str(tmp_path / "out")
     rows = read_table(spark, odd_dir, "installments_payments").repartition(3)
