@@ -62,6 +62,18 @@ def test_early_stopping_recovers_planted_signal(spark, tmp_path):
     assert top["feature"] == "a" and top["splits"] >= 1
 
 
+def test_large_training_sets_skip_the_short_chunk(spark, tmp_path, monkeypatch):
+    dm = mo.design_matrix(_planted(spark), "TARGET", "k", ["a", "b", "c"])
+    train, valid = dm.where("k % 5 > 0"), dm.where("k % 5 = 0")
+    params = mo.BoostParams(step_size=0.3, max_depth=2, max_rounds=12, patience=12, first_chunk=3, min_instances=5)
+    small = mo.train_boosted(spark, train, valid, params, str(tmp_path / "small"))
+    monkeypatch.setattr(mo, "LARGE_TRAINING_SET", 300)
+    large = mo.train_boosted(spark, train, valid, params, str(tmp_path / "large"))
+    assert sorted(p.name for p in (tmp_path / "small").iterdir()) == ["model-12", "model-3", "model-6"]
+    assert sorted(p.name for p in (tmp_path / "large").iterdir()) == ["model-12", "model-6"]
+    assert (large.best_round, large.curve) == (small.best_round, small.curve)
+
+
 def test_smote_rows_are_on_neighbour_segments(spark):
     from riskframe.operators.smote import smote
     rng = np.random.default_rng(11)
